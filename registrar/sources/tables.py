@@ -37,11 +37,18 @@ def read_school(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a stream of Parquet files with its declared schema."""
+    """A table read as a stream of Parquet files with its declared schema.
+
+    A table stored as a folder streams that folder's files as they arrive; a
+    table stored as a single file streams it from its parent folder.
+    """
     reader = spark.readStream.schema(schemas.ALL_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def read_rooms_csv(spark: SparkSession, path: str) -> DataFrame:
