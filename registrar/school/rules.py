@@ -27,6 +27,12 @@ MAX_CLUBS = 3
 MAX_COURSES_PER_TERM = 3
 MAX_PRICE_RISE = "1.20"
 
+# DuckDB SQL stating the audit rows of the raw balance feed, for the tests.
+BALANCE_AUDIT_ROWS_SQL = """
+SELECT DISTINCT change_id, student_id, changed_at, old_balance, new_balance FROM balance_changes
+WHERE old_balance IS NOT NULL AND new_balance IS NOT NULL AND old_balance <> new_balance
+"""
+
 
 def max_memberships(t: Tables) -> DataFrame:
     """Students in more than three distinct clubs, over the whole membership table."""
