@@ -24,20 +24,23 @@ How requests that depend on each other are decided:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from registrar.functions.text import POSTAL_CODE_MASK, PROVINCE_MASK
-from registrar.operators.changes import TableChange
+from registrar.operators.changes import TableChange, write_change
 from registrar.operators.relational import dense_rank_ids
-from registrar.operators.sql import query
+from registrar.operators.sql import query, require
+from registrar.school.load import loaded_tables
 from registrar.session import materialize
 from registrar.sources import schemas
+from registrar.sources import tables as io
 
 Tables = Mapping[str, DataFrame]
 
@@ -498,9 +501,8 @@ def _outcome_as_reason(report: DataFrame) -> DataFrame:
     return report.select("seq", "accepted", "reason")
 
 
-def process_student_requests(t: Tables) -> DataFrame:
-    """Outcome of every queued request, each job run on the tables at the start of the batch."""
-    parts = [_outcome_as_reason(job(t).report) for job in JOBS.values()]
+def _queue_report(t: Tables, changes: Mapping[str, TableChange]) -> DataFrame:
+    parts = [_outcome_as_reason(c.report) for c in changes.values()]
     decided = parts[0]
     for p in parts[1:]:
         decided = decided.unionByName(p)
@@ -508,3 +510,125 @@ def process_student_requests(t: Tables) -> DataFrame:
         SELECT r.seq, upper(trim(r.action)) AS action, coalesce(d.accepted, false) AS accepted,
                CASE WHEN d.seq IS NULL THEN 'unknown_action' ELSE d.reason END AS reason
         FROM {student_requests} r LEFT JOIN {d} d ON d.seq = r.seq""", extra={"d": decided})
+
+
+def process_student_requests(t: Tables) -> DataFrame:
+    """Outcome of every queued request, each job run on the tables at the start of the batch."""
+    return _queue_report(t, {action: job(t) for action, job in JOBS.items()})
+
+
+def student_request_changes(t: Tables) -> TableChange:
+    """The whole queue as one change: every changed table once, built from the accepted requests.
+
+    Each job decides its requests on the tables at the start of the batch; the
+    accepted requests are then applied together as small change sets joined to
+    the start tables by key, so no table is copied once per job.  A student's
+    balance is the start balance plus course charges, minus payments and
+    refunds; a null balance stays null unless a payment or refund touches it,
+    and a refund floors the result at zero.  A registration withdrawn by a
+    withdrawal or a transfer becomes 'Y'; registrations added by admissions and
+    transfers are appended once per key.  A payment deleted in the batch is
+    removed even if the batch also edits it.  The payment history of edits and
+    deletions is numbered afresh in ``seq`` order.
+    """
+    changes = {action: job(t) for action, job in JOBS.items()}
+    report = _queue_report(t, changes)
+    frames = {f"{a.lower()}": c.report for a, c in changes.items()}
+    req = query(t, """
+        SELECT seq, student_id, upper(trim(course_id)) AS course_id, upper(trim(semester)) AS semester,
+               upper(trim(to_course_id)) AS to_course_id, amount, payment_type_id, payment_id, requested_at,
+               first_name, last_name, street_address, city, upper(trim(province)) AS province,
+               upper(trim(postal_code)) AS postal_code
+        FROM {student_requests}""")
+    frames["req"] = req
+    student = query(t, f"""
+        WITH charged AS (SELECT d.student_id, sum(c.course_cost) AS charged FROM {{register}} d
+                         JOIN {{course}} c ON c.course_id = d.course_id WHERE d.accepted GROUP BY d.student_id),
+             paid AS (SELECT p.student_id, sum(r.amount) AS paid FROM {{pay}} p JOIN {{req}} r ON r.seq = p.seq
+                      WHERE p.accepted GROUP BY p.student_id),
+             refunded AS (SELECT student_id, sum(refund) AS refunded FROM {{withdraw}} WHERE accepted
+                          GROUP BY student_id),
+             moved AS (SELECT r.student_id, r.street_address, r.city, r.province, r.postal_code
+                       FROM {{change_address}} a JOIN {{req}} r ON r.seq = a.seq WHERE a.outcome = 'applied'),
+             renamed AS (SELECT r.student_id, r.first_name, r.last_name
+                         FROM {{correct_name}} n JOIN {{req}} r ON r.seq = n.seq WHERE n.outcome = 'applied'),
+             delta AS (SELECT coalesce(c.student_id, p.student_id, w.student_id) AS student_id,
+                              c.charged, p.paid, w.refunded
+                       FROM charged c FULL JOIN paid p ON p.student_id = c.student_id
+                       FULL JOIN refunded w ON w.student_id = coalesce(c.student_id, p.student_id))
+        SELECT {_student_columns({
+            'first_name': 'coalesce(n.first_name, s.first_name)',
+            'last_name': 'coalesce(n.last_name, s.last_name)',
+            'street_address': 'CASE WHEN m.student_id IS NULL THEN s.street_address ELSE m.street_address END',
+            'city': 'CASE WHEN m.student_id IS NULL THEN s.city ELSE m.city END',
+            'province': 'CASE WHEN m.student_id IS NULL THEN s.province ELSE m.province END',
+            'postal_code': 'CASE WHEN m.student_id IS NULL THEN s.postal_code ELSE m.postal_code END',
+            'balance_owing': (
+                'CAST(CASE WHEN x.refunded IS NOT NULL THEN greatest(coalesce(s.balance_owing, 0) '
+                '+ coalesce(x.charged, 0) - coalesce(x.paid, 0) - x.refunded, 0) '
+                'WHEN s.balance_owing IS NULL AND x.paid IS NOT NULL THEN NULL '
+                'ELSE s.balance_owing + coalesce(x.charged, 0) - coalesce(x.paid, 0) END AS DECIMAL(7,2))'),
+        })}
+        FROM {{student}} s LEFT JOIN delta x ON x.student_id = s.student_id
+        LEFT JOIN moved m ON m.student_id = s.student_id LEFT JOIN renamed n ON n.student_id = s.student_id""",
+                    extra=frames)
+    registration = query(t, """
+        WITH gone AS (SELECT r.student_id, r.course_id, r.semester FROM {withdraw} w JOIN {req} r ON r.seq = w.seq
+                      WHERE w.accepted
+                      UNION SELECT r.student_id, r.course_id, r.semester FROM {transfer} x JOIN {req} r ON r.seq = x.seq
+                      WHERE x.accepted),
+             added AS (SELECT student_id, course_id, semester FROM {register} WHERE accepted
+                       UNION SELECT r.student_id, r.to_course_id, r.semester FROM {transfer} x
+                       JOIN {req} r ON r.seq = x.seq WHERE x.accepted)
+        SELECT g.student_id, g.course_id, g.semester, g.mark,
+               CASE WHEN o.student_id IS NOT NULL THEN 'Y' ELSE g.withdraw_yn END AS withdraw_yn, g.staff_id
+        FROM {registration} g LEFT JOIN gone o
+          ON o.student_id = g.student_id AND o.course_id = g.course_id AND o.semester = g.semester
+        UNION ALL
+        SELECT a.student_id, a.course_id, a.semester, CAST(NULL AS DECIMAL(5,2)),
+               CASE WHEN o.student_id IS NOT NULL THEN 'Y' ELSE 'N' END, CAST(NULL AS BIGINT)
+        FROM added a LEFT JOIN gone o
+          ON o.student_id = a.student_id AND o.course_id = a.course_id AND o.semester = a.semester""", extra=frames)
+    payment = query(t, """
+        WITH deleted AS (SELECT r.payment_id FROM {delete_payment} d JOIN {req} r ON r.seq = d.seq WHERE d.accepted),
+             edited AS (SELECT payment_id, max_by(struct(amount, payment_type_id, student_id), seq) AS last
+                        FROM (SELECT r.* FROM {update_payment} u JOIN {req} r ON r.seq = u.seq WHERE u.accepted)
+                        GROUP BY payment_id)
+        SELECT p.payment_id, p.payment_date, coalesce(e.last.amount, p.amount) AS amount,
+               coalesce(e.last.payment_type_id, p.payment_type_id) AS payment_type_id,
+               coalesce(e.last.student_id, p.student_id) AS student_id
+        FROM {payment} p LEFT ANTI JOIN deleted d ON d.payment_id = p.payment_id
+        LEFT JOIN edited e ON e.payment_id = p.payment_id
+        UNION ALL
+        SELECT y.payment_id, r.requested_at, r.amount, r.payment_type_id, r.student_id
+        FROM {pay} y JOIN {req} r ON r.seq = y.seq WHERE y.accepted""", extra=frames)
+    membership = query(t, """
+        SELECT * FROM {club_membership} c LEFT ANTI JOIN
+          (SELECT student_id FROM {leave_clubs} WHERE outcome = 'applied') a ON a.student_id = c.student_id""",
+                       extra=frames)
+    logged = changes["UPDATE_PAYMENT"].appends["payment_history"].unionByName(
+        changes["DELETE_PAYMENT"].appends["payment_history"])
+    logged = query(t, """
+        SELECT h.*, a.seq FROM {h} h JOIN
+          (SELECT seq, audit_id, 'UPDATE' AS dml_action FROM {update_payment} WHERE accepted
+           UNION ALL SELECT seq, audit_id, 'DELETE' FROM {delete_payment} WHERE accepted) a
+          ON a.audit_id = h.audit_id AND a.dml_action = h.dml_action""", extra={**frames, "h": logged})
+    history = dense_rank_ids(logged.drop("audit_id"), "seq", start=FIRST_AUDIT_ID, name="audit_id")
+    history = history.select("audit_id", *[c for c in logged.columns if c not in ("audit_id", "seq")])
+    return TableChange(
+        report,
+        {"student": student, "registration": registration, "payment": payment, "club_membership": membership},
+        {"payment_history": history, "rejected_requests": report.where(~F.col("accepted"))},
+    )
+
+
+def run_student_requests(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Decide and apply the whole queue in ``source``; write every changed table once into ``target``.
+
+    ``target`` must be a new folder.  The outputs are deterministic, so a rerun
+    on the same input writes the same tables.
+    """
+    require(os.path.abspath(source) != os.path.abspath(target), "target must differ from source")
+    t = {**loaded_tables(spark, source), "student_requests": io.read_table(spark, source, "student_requests")}
+    written = write_change(student_request_changes(t), target)
+    return spark.read.parquet(written["report"])

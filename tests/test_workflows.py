@@ -159,3 +159,39 @@ def test_mark_raise_rounds_each_time_and_caps(spark):
     table = {(r.student_id, r.course_id): r.mark for r in
              C.adjust_course_marks(t, ["MATH300"]).tables["registration"].collect()}
     assert table[(3, "MATH300")] is None
+
+
+def test_whole_queue_applies_every_kind_once(spark):
+    reqs = [request(1, "REGISTER", student_id=4, course_id="ARTS400", semester="2024S"),
+            request(2, "PAY", student_id=1, amount=D("40.00"), payment_type_id=1),
+            request(3, "WITHDRAW", student_id=1, course_id="MATH300", semester="2024S"),
+            request(4, "TRANSFER", student_id=2, course_id="MATH300", semester="2024S", to_course_id="DATA101"),
+            request(5, "CHANGE_ADDRESS", student_id=3, street_address="5 E St", city="Q", province="ab",
+                    postal_code="T5K2J1"),
+            request(6, "CORRECT_NAME", student_id=3, first_name="Ann", last_name="Bee"),
+            request(7, "LEAVE_CLUBS", student_id=1),
+            request(8, "UPDATE_PAYMENT", payment_id=101, student_id=2, amount=D("25.00"), payment_type_id=1),
+            request(9, "DELETE_PAYMENT", payment_id=100, student_id=1),
+            request(10, "UPDATE_PAYMENT", payment_id=100, student_id=1, amount=D("5.00"), payment_type_id=1),
+            request(11, "PAY", student_id=2, amount=D("30.00"), payment_type_id=1),
+            request(12, "ENROL", student_id=2)]
+    change = W.student_request_changes(tables(spark, reqs))
+    got = by_seq(change.report)
+    assert all(got[s].accepted for s in range(1, 12))
+    assert (got[12].accepted, got[12].reason) == (False, "unknown_action")
+    student = {r.student_id: r for r in change.tables["student"].collect()}
+    assert student[1].balance_owing == D("0.00") and student[2].balance_owing is None
+    assert student[4].balance_owing == D("300.00") and student[3].balance_owing == D("600.00")
+    assert (student[3].first_name, student[3].last_name, student[3].city, student[3].province) == ("Ann", "Bee", "Q", "AB")
+    rows = {(r.student_id, r.course_id, r.semester): r.withdraw_yn for r in change.tables["registration"].collect()}
+    assert len(rows) == 7 and change.tables["registration"].count() == 7
+    assert rows[(1, "MATH300", "2024S")] == "Y" and rows[(2, "MATH300", "2024S")] == "Y"
+    assert rows[(2, "DATA101", "2024S")] == "N" and rows[(4, "ARTS400", "2024S")] == "N"
+    payments = {r.payment_id: (r.student_id, r.amount) for r in change.tables["payment"].collect()}
+    assert payments == {101: (2, D("25.00")), 102: (1, D("40.00")), 103: (2, D("30.00"))}
+    assert [(r.student_id, r.club_id) for r in change.tables["club_membership"].collect()] == [(2, "CHESS")]
+    history = sorted((r.audit_id, r.payment_id, r.dml_action, r.prior_amount)
+                     for r in change.appends["payment_history"].collect())
+    assert history == [(10000, 101, "UPDATE", D("20.00")), (10001, 100, "DELETE", D("10.00")),
+                       (10002, 100, "UPDATE", D("10.00"))]
+    assert [r.seq for r in change.appends["rejected_requests"].collect()] == [12]
