@@ -197,11 +197,13 @@ def course_offerings(t: Tables) -> DataFrame:
         ON c.course_id = a.course_id""")
 
 
-def approx_students_per_course(t: Tables, relative_error: float = 0.01) -> DataFrame:
+def approx_students_per_course(t: Tables, relative_error: float = 0.02) -> DataFrame:
     """Approximate distinct students per course and semester (HyperLogLog++ sketches).
 
     Sketches merge map-side, so a very popular course costs no more shuffle than
-    any other and no set of student ids is ever gathered.
+    any other and no set of student ids is ever gathered.  A relative error of
+    0.02 keeps about 99% of estimates within 5% with a sketch of 4096 registers;
+    0.01 would quadruple every group's partial buffer, and so the shuffle.
     """
     return query(t, f"""
         SELECT course_id, semester, approx_count_distinct(student_id, {float(relative_error)}) AS approx_students
