@@ -116,6 +116,29 @@ def foreign_key_sql(spec: TableRules, specs: Mapping[str, TableRules]) -> list[s
     return out
 
 
+def row_and_reference_sql(spec: TableRules, specs: Mapping[str, TableRules], kinds: Sequence[str]) -> str | None:
+    """Row-level rules and every reference check of one table in a single scan of ``{<table>}``.
+
+    Each reference becomes a left join against the parent's distinct keys (a
+    small parent is broadcast by adaptive execution, a large one shuffled
+    once), and a missing parent is one more rule in the exploded array, so
+    the table is read once for all of them instead of once per reference.
+    """
+    checks = list(spec.row_checks(kinds))
+    joins = []
+    for i, fk in enumerate(spec.foreign_keys):
+        joins.append(f"LEFT JOIN ({parent_keys_sql(fk, specs)}) p{i} ON {spec.normalized(fk.column, 'c')} = p{i}.pk")
+        checks.append((f"foreign_key:{fk.column}", f"c.{fk.column} IS NOT NULL AND p{i}.pk IS NULL"))
+    if not checks:
+        return None
+    cases = ", ".join(f"CASE WHEN coalesce({pred}, false) THEN '{name}' END" for name, pred in checks)
+    return (
+        f"SELECT '{spec.name}' AS table_name, rule, row_key FROM ("
+        f"SELECT {spec.row_key('c')} AS row_key, explode(array_compact(array({cases}))) AS rule "
+        f"FROM {{{spec.name}}} c {' '.join(joins)})"
+    )
+
+
 def union_distinct(parts: Sequence[str | None]) -> str:
     """The distinct union of violation SELECTs (one final shuffle)."""
     return "\nUNION\n".join(p for p in parts if p)

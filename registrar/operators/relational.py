@@ -90,6 +90,38 @@ def dense_rank_ids(df: DataFrame, order_by: str, start: int | Column = 1, name:
     return out.drop("_mid", "_part", "_pos", "_offset")
 
 
+def skip_rows(df: DataFrame, order_by: Sequence[str], n: int, partitions: int | None = None) -> DataFrame:
+    """The rows after the first ``n`` in ``order_by`` order (SQL ``OFFSET n ROWS``), sorted.
+
+    Spark's own offset without a limit gathers the sorted rows into one task.
+    Here the rows are range-partitioned on the sort keys (equal keys share a
+    partition) and sorted inside each partition; a row's global position is
+    its partition's offset, from one count per partition, plus its position
+    inside the partition.  Rows tied on every key are skipped in an arbitrary
+    but fixed order, as ``OFFSET`` does.
+    """
+    if n < 0:
+        raise ValueError("offset must be 0 or more")
+    keys = [F.col(c) for c in order_by]
+    if n == 0:
+        return df.orderBy(*keys)
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys))
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_part", "_offset")
+    # The broadcast join keeps the range partitions and their order, so the
+    # partitions read in index order are the rows in sort order.
+    out = tagged.join(F.broadcast(offsets), on="_part", how="inner").where(F.col("_offset") + F.col("_pos") >= n)
+    return out.sortWithinPartitions("_pos").drop("_mid", "_part", "_pos", "_offset")
+
+
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: str) -> DataFrame:
     """The row with the largest ``order_by`` per key, as a grouped ``max_by``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrar.school import reports as R
 from registrar.school import validation as V
-from registrar.school.load import load_school_records as _load, loaded_tables
+from registrar.school.load import load_summary, loaded_tables
 from registrar.sources.tables import read_school
 
 
@@ -15,8 +15,8 @@ def _t(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 
 def load_school_records(spark: SparkSession, path: str) -> DataFrame:
-    """Per-table counts of rows read, loaded and quarantined."""
-    return _load(read_school(spark, path)).summary
+    """Per-table counts of rows read, loaded and quarantined, from the session's checkpointed load."""
+    return load_summary(read_school(spark, path), loaded_tables(spark, path))
 
 
 def validate_school_records(spark: SparkSession, path: str) -> DataFrame:
@@ -265,3 +265,15 @@ def births_and_hires_in_month(spark: SparkSession, path: str) -> DataFrame:
 
 def actual_vs_planned_enrolment(spark: SparkSession, path: str) -> DataFrame:
     return R.actual_vs_planned_enrolment(_t(spark, path))
+
+
+def student_average_marks(spark: SparkSession, path: str) -> DataFrame:
+    return R.student_average_marks(_t(spark, path))
+
+
+def staff_initials(spark: SparkSession, path: str) -> DataFrame:
+    return R.staff_initials(_t(spark, path))
+
+
+def staff_course_listing(spark: SparkSession, path: str) -> DataFrame:
+    return R.staff_course_listing(_t(spark, path), skip=100)

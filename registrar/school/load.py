@@ -67,6 +67,20 @@ def _quarantine_sql(name: str) -> str:
     )
 
 
+def load_summary(raw: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: rows read (repeats included), rows loaded and distinct rows quarantined."""
+    spark = next(iter(raw.values())).sparkSession
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {{raw_{n}}}) AS rows_read, "
+        f"(SELECT count(*) FROM {{loaded_{n}}}) AS rows_loaded, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {{raw_{n}}})) - (SELECT count(*) FROM {{loaded_{n}}}) "
+        f"AS rows_quarantined"
+        for n in SCHOOL_RULES
+    )
+    frames = {f"raw_{n}": raw[n] for n in SCHOOL_RULES} | {f"loaded_{n}": loaded[n] for n in SCHOOL_RULES}
+    return run_sql(spark, counts, frames)
+
+
 def load_school_records(raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF,
                         violations: DataFrame | None = None, checkpoint: bool = False) -> LoadResult:
     """Validate and split the raw tables into loaded and quarantined rows.
@@ -86,15 +100,7 @@ def load_school_records(raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF
         loaded[name] = materialize(df) if checkpoint else df
         quarantine[name] = run_sql(spark, _quarantine_sql(name),
                                    {"raw": raw[name], "loaded": loaded[name], "violations": violations})
-    counts = "\nUNION ALL\n".join(
-        f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {{raw_{n}}}) AS rows_read, "
-        f"(SELECT count(*) FROM {{loaded_{n}}}) AS rows_loaded, "
-        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {{raw_{n}}})) - (SELECT count(*) FROM {{loaded_{n}}}) "
-        f"AS rows_quarantined"
-        for n in SCHOOL_RULES
-    )
-    frames = {f"raw_{n}": raw[n] for n in SCHOOL_RULES} | {f"loaded_{n}": loaded[n] for n in SCHOOL_RULES}
-    summary = run_sql(spark, counts, frames)
+    summary = load_summary(raw, loaded)
     return LoadResult(loaded, quarantine, violations, summary)
 
 

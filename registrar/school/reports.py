@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from registrar.functions.dates import AS_OF
 from registrar.functions.text import THREE_LETTERS_MASK
+from registrar.operators.relational import skip_rows
 from registrar.operators.sql import decimal_arg, query, require
 
 Tables = Mapping[str, DataFrame]
@@ -527,6 +528,43 @@ def view_student_grades(t: Tables) -> DataFrame:
         JOIN {course} c ON c.course_id = r.course_id""")
 
 
+def student_average_marks(t: Tables) -> DataFrame:
+    """Each registered student's mean mark, best first; students with no graded mark come last with null.
+
+    The mean is the decimal average of the non-null marks.  The order is a
+    distributed range sort, not a sort in one task.
+    """
+    return query(t, """
+        SELECT student_id, avg(mark) AS average_mark FROM {registration}
+        GROUP BY student_id ORDER BY average_mark DESC NULLS LAST, student_id""")
+
+
+def staff_initials(t: Tables) -> DataFrame:
+    """Each staff member's initials (first letters of first and last name, each followed by a dot).
+
+    Sorted by the initials ignoring case, as the records' text compares, then
+    by the initials as written and the staff id.
+    """
+    return query(t, """
+        SELECT staff_id, concat(left(first_name, 1), '.', left(last_name, 1), '.') AS initials FROM {staff}
+        ORDER BY lower(initials), 2, 1""")
+
+
+def staff_course_listing(t: Tables, skip: int = 0) -> DataFrame:
+    """Staff name and course name of every taught registration, by last name, first name and course name.
+
+    ``skip`` drops that many leading rows of the sorted listing (an offset
+    for paging), computed without gathering the listing into one task.
+    """
+    require(skip >= 0, "skip must be 0 or more")
+    listing = query(t, """
+        SELECT concat(s.first_name, ' ', s.last_name) AS staff_name, c.course_name,
+               s.last_name, s.first_name
+        FROM {registration} r JOIN {staff} s ON s.staff_id = r.staff_id
+        JOIN {course} c ON c.course_id = r.course_id""")
+    return skip_rows(listing, ["last_name", "first_name", "course_name"], int(skip)).select("staff_name", "course_name")
+
+
 def view_roll_call(t: Tables) -> DataFrame:
     """Every distinct person name with a role, students and staff together."""
     return query(t, """

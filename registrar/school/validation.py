@@ -18,6 +18,7 @@ from registrar.operators.quality import (
     ROW_KINDS,
     foreign_key_sql,
     primary_key_sql,
+    row_and_reference_sql,
     row_rules_sql,
     union_distinct,
 )
@@ -82,12 +83,12 @@ def check_foreign_keys(raw: Tables) -> DataFrame:
 def validate_school_records(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Every violation of every rule, one row per table, rule and offending key.
 
-    Row-level rules of a table are evaluated in one scan; keys and references
-    are aggregations and anti joins; one distinct union removes repeats.
+    Row-level rules and references of a table are evaluated in one scan (the
+    references as left joins against parent keys); keys are one aggregation
+    per table; one distinct union removes repeats.
     """
     parts: list[str | None] = []
     for spec in SCHOOL_RULES.values():
-        parts.append(row_rules_sql(spec, ROW_KINDS))
+        parts.append(row_and_reference_sql(spec, SCHOOL_RULES, ROW_KINDS))
         parts.append(primary_key_sql(spec))
-        parts.extend(foreign_key_sql(spec, SCHOOL_RULES))
     return _run(raw, parts, as_of)

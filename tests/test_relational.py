@@ -28,3 +28,17 @@ def test_rows_at_extreme_keeps_ties(spark):
     df = spark.createDataFrame([("a", 3), ("b", 3), ("c", 1), ("d", None)], "k string, v int")
     assert sorted(r.k for r in rows_at_extreme(df, "v").collect()) == ["a", "b"]
     assert [r.k for r in rows_at_extreme(df, "v", how="min").collect()] == ["c"]
+
+
+def test_skip_rows_matches_a_sorted_slice(spark):
+    import random
+
+    from registrar.operators.relational import skip_rows
+
+    rng = random.Random(7)
+    rows = [(rng.randint(0, 30), rng.choice(["a", "b", "c", None])) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(5)
+    want = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or ""))
+    for n in (0, 1, 37, 499, 500, 600):
+        got = [tuple(r) for r in skip_rows(df, ["k", "v"], n, partitions=4).collect()]
+        assert got == want[n:], n

@@ -103,3 +103,18 @@ def test_roll_call_keeps_roles_and_merges_namesakes(spark):
     t = base(spark)
     calls = {tuple(r) for r in R.view_roll_call(t).collect()}
     assert ("Lu", "Park", "Staff") in calls and len(calls) == 6
+
+
+def test_average_marks_initials_and_paged_listing(spark):
+    t = school(spark,
+               staff=[(1, "Sam", "Hill", TS(2010, 1, 1), None, 10, None), (2, "ann", "Ash", TS(2011, 1, 1), None, 10, None)],
+               course=[("DATA101", "Data", 45, None, D("450.00")), ("ARTS400", "Arts", 30, 5, D("300.00"))],
+               registration=[(1, "DATA101", "2024S", D("80.00"), "N", 1), (1, "ARTS400", "2024S", D("91.00"), "N", 2),
+                             (2, "DATA101", "2024S", D("85.50"), "N", 1), (3, "DATA101", "2024S", None, "N", 1),
+                             (2, "ARTS400", "2024S", None, "N", None)])
+    marks = [(r.student_id, r.average_mark) for r in R.student_average_marks(t).collect()]
+    assert marks == [(1, D("85.500000")), (2, D("85.500000")), (3, None)]
+    assert [(r.staff_id, r.initials) for r in R.staff_initials(t).collect()] == [(2, "a.A."), (1, "S.H.")]
+    full = [(r.staff_name, r.course_name) for r in R.staff_course_listing(t).collect()]
+    assert full == [("ann Ash", "Arts"), ("Sam Hill", "Data"), ("Sam Hill", "Data"), ("Sam Hill", "Data")]
+    assert [(r.staff_name, r.course_name) for r in R.staff_course_listing(t, skip=2).collect()] == full[2:]
