@@ -1,4 +1,7 @@
-"""Shared fixtures: one local Spark session and helpers to build small tables."""
+"""Shared fixtures: one local Spark session and helpers to build small tables.
+
+Every person, address, payment and request in these tests is made up for the tests.
+"""
 
 from __future__ import annotations
 
