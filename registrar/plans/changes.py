@@ -27,6 +27,10 @@ def rename_city(spark: SparkSession, path: str) -> DataFrame:
     return C.rename_city(_t(spark, path)).report
 
 
+def rename_courses_through_grades(spark: SparkSession, path: str) -> DataFrame:
+    return C.rename_courses_through_grades(_t(spark, path)).report
+
+
 def remove_inactive_clubs(spark: SparkSession, path: str) -> DataFrame:
     return C.remove_inactive_clubs(_t(spark, path)).report
 

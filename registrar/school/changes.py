@@ -21,6 +21,7 @@ from registrar.functions.dates import AS_OF
 from registrar.operators.changes import TableChange
 from registrar.operators.relational import dense_rank_ids
 from registrar.operators.sql import decimal_arg, query, require
+from registrar.school import reports
 from registrar.sources import schemas
 
 Tables = Mapping[str, DataFrame]
@@ -58,6 +59,30 @@ def rename_city(t: Tables, from_city: str = "Ashford glen", to_city: str = "Ashf
     return TableChange(report, {"student": student})
 
 
+def rename_courses_through_grades(t: Tables, name_pattern: str = "%Workshop%",
+                                  new_name: str = "Workshop Series") -> TableChange:
+    """Rename courses picked through the student grades view, the way an update through a join view works.
+
+    The courses are those the view shows (a registration of a known student)
+    whose name matches ``name_pattern`` (a LIKE pattern, ignoring case); only
+    the course table changes.  The view's rows are never gathered: the join
+    only supplies the distinct course ids.
+    """
+    require(name_pattern is not None and new_name is not None, "name_pattern and new_name must not be null")
+    require(len(new_name) <= 40, "new_name is longer than 40 characters")
+    picked = query({"g": reports.view_student_grades(t)}, """
+        SELECT DISTINCT course_id FROM {g} WHERE course_name ILIKE :pattern""", {"pattern": name_pattern})
+    report = query(t, """
+        SELECT c.course_id, c.course_name AS old_name, CAST(:new_name AS STRING) AS new_name
+        FROM {course} c LEFT SEMI JOIN {p} p ON p.course_id = c.course_id""", {"new_name": new_name},
+                   extra={"p": picked})
+    course = query(t, """
+        SELECT c.course_id, CASE WHEN p.course_id IS NOT NULL THEN CAST(:new_name AS STRING) ELSE c.course_name END
+                 AS course_name, c.course_hours, c.max_students, c.course_cost
+        FROM {course} c LEFT JOIN {p} p ON p.course_id = c.course_id""", {"new_name": new_name}, extra={"p": picked})
+    return TableChange(report, {"course": course})
+
+
 def remove_inactive_clubs(t: Tables) -> TableChange:
     """Delete clubs that no membership row refers to."""
     report = query(t, """

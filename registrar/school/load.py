@@ -20,7 +20,7 @@ from registrar.functions.dates import AS_OF
 from registrar.operators.sql import run_sql
 from registrar.school.constraints import CODE_COLUMNS, SCHOOL_RULES
 from registrar.school.validation import validate_school_records
-from registrar.session import materialize
+from registrar.session import materialize, materialize_table
 from registrar.sources import tables as io
 
 PARENT_NOT_LOADED = "parent_not_loaded"
@@ -86,7 +86,9 @@ def load_school_records(raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF
     """Validate and split the raw tables into loaded and quarantined rows.
 
     The result is lazy unless ``checkpoint`` is set, in which case each loaded
-    table is materialized before its children are judged against it.
+    table is written as Parquet under the checkpoint folder (and read back, so
+    later reports prune columns and push filters into the scan) before its
+    children are judged against it.
     """
     spark = next(iter(raw.values())).sparkSession
     if violations is None:
@@ -97,7 +99,7 @@ def load_school_records(raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF
         frames = {"raw": raw[name], "violations": violations}
         frames.update({f"loaded_{fk.parent}": loaded[fk.parent] for fk in spec.foreign_keys})
         df = run_sql(spark, _loaded_sql(name, raw[name].columns), frames)
-        loaded[name] = materialize(df) if checkpoint else df
+        loaded[name] = materialize_table(df, f"loaded-{name}") if checkpoint else df
         quarantine[name] = run_sql(spark, _quarantine_sql(name),
                                    {"raw": raw[name], "loaded": loaded[name], "violations": violations})
     summary = load_summary(raw, loaded)

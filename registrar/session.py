@@ -8,7 +8,9 @@ fresh temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +69,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_table(df: DataFrame, label: str) -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet under the checkpoint folder and reading it back.
+
+    Unlike an RDD checkpoint, the result is a file scan, so later filters and
+    column selections are pushed into the Parquet reader.  Each call writes a
+    fresh folder.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

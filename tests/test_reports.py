@@ -118,3 +118,23 @@ def test_average_marks_initials_and_paged_listing(spark):
     full = [(r.staff_name, r.course_name) for r in R.staff_course_listing(t).collect()]
     assert full == [("ann Ash", "Arts"), ("Sam Hill", "Data"), ("Sam Hill", "Data"), ("Sam Hill", "Data")]
     assert [(r.staff_name, r.course_name) for r in R.staff_course_listing(t, skip=2).collect()] == full[2:]
+
+
+def test_rename_through_grades_view_changes_only_courses_the_view_shows(spark):
+    from registrar.school import changes as C
+
+    t = school(spark,
+               student=[(1, "Ann", "Lee", "F", None, None, "AB", None, TS(1990, 1, 1), None)],
+               course=[("WORK101", "Workshop in Design", 30, 5, D("100.00")),
+                       ("WORK102", "WORKSHOP in Art", 30, 5, D("100.00")),
+                       ("WORK103", "Workshop in Clay", 30, 5, D("100.00")),
+                       ("DATA101", "Data", 45, None, D("450.00"))],
+               registration=[(1, "WORK101", "2024S", None, "N", None), (1, "WORK101", "2023S", None, "N", None),
+                             (9, "WORK103", "2024S", None, "N", None), (1, "DATA101", "2024S", None, "N", None),
+                             (1, "WORK102", "2024S", None, "N", None)])
+    change = C.rename_courses_through_grades(t, "%workshop%", "Workshop Series")
+    assert sorted((r.course_id, r.old_name) for r in change.report.collect()) == [
+        ("WORK101", "Workshop in Design"), ("WORK102", "WORKSHOP in Art")]
+    names = {r.course_id: r.course_name for r in change.tables["course"].collect()}
+    assert names == {"WORK101": "Workshop Series", "WORK102": "Workshop Series", "WORK103": "Workshop in Clay",
+                     "DATA101": "Data"}
