@@ -11,28 +11,22 @@ from registrar.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge: (node, component), from edges (a, b).
 
-    In each round every node joins its smallest neighbour, and the edges are
-    drawn anew between what has joined, until none is left.  Every other round
-    orders the nodes at random, so long chains shrink as fast as stars.  The
-    component is one of its nodes.
+    In each round every node joins its smallest neighbour, if that is smaller,
+    and the edges are drawn anew between what has joined, until none is left.
+    Nodes should be hashes: in random order even long chains shrink by a
+    constant factor each round.  The component is one of its nodes.
     """
     left = materialize(edges.select("a", "b").where("a != b").distinct())
-    steps: list[DataFrame] = []
+    found = None
     while not left.isEmpty():
-        both = left.union(left.select("b", "a"))
-        order = (lambda c: F.col(c)) if len(steps) % 2 == 0 else (lambda c: F.xxhash64(c, F.lit(len(steps))))
-        smallest = both.groupBy("a").agg(F.min(F.struct(order("b").alias("order"), "b")).alias("least"))
-        joined = materialize(smallest.select(
-            F.col("a").alias("node"), F.least(F.struct(order("a").alias("order"), F.col("a").alias("b")), "least").b.alias("joins")))
-        steps.append(joined)
+        joins = left.union(left.select("b", "a")).groupBy("a").agg(F.least("a", F.min("b")).alias("joins"))
+        if found is None:
+            found = joins.toDF("node", "component")
+        else:
+            found = found.join(joins.toDF("component", "joins"), "component", "left").select(
+                "node", F.coalesce("joins", "component").alias("component"))
         left = materialize(
-            left.join(joined.toDF("a", "joins_a"), "a").join(joined.toDF("b", "joins_b"), "b")
+            left.join(joins.toDF("a", "joins_a"), "a").join(joins.toDF("b", "joins_b"), "b")
             .select(F.least("joins_a", "joins_b").alias("a"), F.greatest("joins_a", "joins_b").alias("b"))
             .where("a != b").distinct())
-    if not steps:
-        return edges.selectExpr("a node", "a component").limit(0)
-    found = steps[0].toDF("node", "component")
-    for joined in steps[1:]:
-        found = found.join(joined.toDF("component", "joins"), "component", "left").select(
-            "node", F.coalesce("joins", "component").alias("component"))
-    return materialize(found)
+    return left.toDF("node", "component") if found is None else materialize(found)
