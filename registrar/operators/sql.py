@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 def _arg(value: Any) -> Any:
     # Timestamps travel as text and are cast in SQL, so no time zone is applied.
     if isinstance(value, dt.datetime):
-        return value.strftime("%Y-%m-%d %H:%M:%S")
+        return value.isoformat(" ")
     return value
 
 

@@ -109,7 +109,7 @@ def hire_into_open_position(t: Tables, first_name: str = "Ada", last_name: str =
                CAST(:hired AS TIMESTAMP_NTZ) AS date_hired, CAST(NULL AS TIMESTAMP_NTZ) AS date_released,
                v.position_id, CAST(NULL AS STRING) AS login_id
         FROM {vacant} v""", {"first": first_name, "last": last_name, "hired": hired}, extra={"vacant": vacant})
-    return TableChange(row, appends={"staff": row})
+    return TableChange(row, {"staff": t["staff"].unionByName(row)})
 
 
 def backfill_balance_owing(t: Tables) -> TableChange:
@@ -120,6 +120,7 @@ def backfill_balance_owing(t: Tables) -> TableChange:
     cols = [c if c != "balance_owing" else "coalesce(balance_owing, CAST(0 AS DECIMAL(7,2))) AS balance_owing"
             for c in schemas.STUDENT.fieldNames()]
     student = query(t, f"SELECT {', '.join(cols)} FROM {{student}}")
+    require(null_balances(student).isEmpty(), "students without a balance remain")
     return TableChange(report, {"student": student})
 
 
@@ -133,16 +134,17 @@ def registration_dedupe(raw_registration: DataFrame) -> DataFrame:
 
     Codes are trimmed and upper-cased, exact repeats collapse, and where a key
     has several distinct rows the one stored last wins (corrections are
-    appended after the rows they correct).  Storage order is the file path and
-    the row's index within its file, so the choice is repeatable.  The latest
+    appended after the rows they correct).  Storage order is the time the file
+    was written, its path and the row's index in it, so the choice is repeatable.  The latest
     row per key is a grouped ``max_by``, combined map-side for hot keys.
     """
     positioned = raw_registration.select("*", F.col("_metadata.file_path").alias("_file"),
-                                         F.col("_metadata.row_index").alias("_row"))
+                                         F.col("_metadata.row_index").alias("_row"),
+                                         F.col("_metadata.file_modification_time").alias("_written"))
     return query({"r": positioned}, """
         SELECT student_id, course_id, semester, latest.mark, latest.withdraw_yn, latest.staff_id FROM (
           SELECT student_id, upper(trim(course_id)) AS course_id, upper(trim(semester)) AS semester,
-                 max_by(struct(mark, upper(trim(withdraw_yn)) AS withdraw_yn, staff_id), struct(_file, _row)) AS latest
+                 max_by(struct(mark, upper(trim(withdraw_yn)) AS withdraw_yn, staff_id), struct(_written, _file, _row)) AS latest
           FROM {r} GROUP BY 1, 2, 3)""")
 
 
@@ -210,16 +212,16 @@ def adjust_course_marks(t: Tables, course_ids: Sequence[str] = ("DATA475", "data
     for c in course_ids:
         key = c.strip(" ").upper()
         times[key] = times.get(key, 0) + 1
-    cases = " ".join(f"WHEN '{k.replace(chr(39), chr(39) * 2)}' THEN {_apply_raise('mark', n)}"
-                     for k, n in times.items())
-    new_mark = f"CASE course_id {cases} ELSE mark END"
-    listed = ", ".join(f"'{k.replace(chr(39), chr(39) * 2)}'" for k in times)
+    args = {f"course{i}": k for i, k in enumerate(times)}
+    cases = " ".join(f"WHEN course_id = :course{i} THEN {_apply_raise('mark', n)}" for i, n in enumerate(times.values()))
+    new_mark = f"CASE WHEN mark IS NULL THEN NULL {cases} ELSE mark END"
+    listed = " OR ".join(f"course_id = :{name}" for name in args) or "false"
     report = query(t, f"""
         SELECT student_id, course_id, semester, mark AS old_mark, {new_mark} AS new_mark
-        FROM {{registration}} WHERE course_id IN ({listed}) AND mark IS NOT NULL""")
-    cols = [c if c != "mark" else f"CASE WHEN mark IS NULL THEN NULL ELSE {new_mark} END AS mark"
+        FROM {{registration}} WHERE ({listed}) AND mark IS NOT NULL""", args)
+    cols = [c if c != "mark" else f"{new_mark} AS mark"
             for c in schemas.REGISTRATION.fieldNames()]
-    registration = query(t, f"SELECT {', '.join(cols)} FROM {{registration}}")
+    registration = query(t, f"SELECT {', '.join(cols)} FROM {{registration}}", args)
     return TableChange(report, {"registration": registration})
 
 
@@ -227,10 +229,9 @@ def erase_student(t: Tables, student_id: int = 200900000085, first_name: str = "
                   gender: str = "F", birthdate: dt.datetime = dt.datetime(1987, 5, 25, 14, 47)) -> TableChange:
     """Remove a student's registrations, payments, memberships and row when all five values match.
 
-    History tables are untouched.  One report row with the distinct rows removed.
+    A null among them matches nobody.  History tables are untouched.  One report row with the distinct rows removed.
     """
     args = {"id": student_id, "first": first_name, "last": last_name, "gender": gender, "birth": birthdate}
-    require(all(v is not None for v in args.values()), "all five values are required")
     matched = """(SELECT count(*) > 0 FROM {student} WHERE student_id = :id AND first_name = :first
                   AND last_name = :last AND gender = :gender AND birthdate = CAST(:birth AS TIMESTAMP_NTZ))"""
     report = query(t, f"""

@@ -69,10 +69,10 @@ def payments_by_type_name(t: Tables, description: str = "coin") -> DataFrame:
 def top_average_students(t: Tables) -> DataFrame:
     """Students tied for the highest mean mark; students without marks are ignored."""
     return query(t, f"""
-        WITH m AS (SELECT student_id, {MEAN_MARK} AS average_mark
+        WITH m AS (SELECT student_id, {MEAN_MARK} AS average_mark, sum(mark) / count(mark) AS exact_mean
                    FROM {{registration}} WHERE mark IS NOT NULL GROUP BY student_id)
         SELECT s.student_id, s.first_name, s.last_name, m.average_mark
-        FROM m JOIN (SELECT max(average_mark) AS top FROM m) x ON m.average_mark = x.top
+        FROM m JOIN (SELECT max(exact_mean) AS top FROM m) x ON m.exact_mean = x.top
         JOIN {{student}} s ON s.student_id = m.student_id""")
 
 

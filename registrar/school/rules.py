@@ -19,6 +19,7 @@ from registrar.operators.changes import TableChange
 from registrar.operators.relational import dense_rank_ids
 from registrar.operators.sql import query
 from registrar.school import workflows
+from registrar.session import materialize
 from registrar.school.workflows import CREDIT_LIMIT, requests_of
 
 Tables = Mapping[str, DataFrame]
@@ -130,7 +131,7 @@ def waitlist_promote(registration: DataFrame, course: DataFrame, wait_list: Data
         SELECT student_id, course_id, semester, CAST(NULL AS DECIMAL(5,2)) AS mark, 'N' AS withdraw_yn, staff_id
         FROM {p}""")
     remaining = query({"w": wait_list, "p": promoted}, "SELECT * FROM {w} w LEFT ANTI JOIN {p} p ON p.log_id = w.log_id")
-    return TableChange(promoted, {"wait_list": remaining}, {"registration": new_rows})
+    return TableChange(promoted, {"wait_list": remaining, "registration": registration.unionByName(new_rows)})
 
 
 def teaching_load(t: Tables) -> DataFrame:
@@ -185,9 +186,12 @@ def reject_batch(t: Tables) -> TableChange:
         SELECT v.violations, v.violations = 0 AS accepted,
                CASE WHEN v.violations = 0 THEN (SELECT count(*) FROM {req}) ELSE 0 END AS inserted
         FROM {v} v""", extra={"v": violations, "req": req})
+    report = materialize(report)
+    if not report.first().accepted:
+        return TableChange(report)
     registration = query(t, """
-        SELECT * FROM {registration} WHERE (SELECT accepted FROM {r})
+        SELECT * FROM {registration}
         UNION ALL
         SELECT student_id, course_id, semester, CAST(NULL AS DECIMAL(5,2)), 'N', CAST(NULL AS BIGINT)
-        FROM {req} WHERE (SELECT accepted FROM {r})""", extra={"r": report, "req": req})
+        FROM {req}""", extra={"req": req})
     return TableChange(report, {"registration": registration})

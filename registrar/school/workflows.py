@@ -163,7 +163,7 @@ def withdraw_registrations(t: Tables, consistent: bool = False) -> TableChange:
                        {"rejected_requests": decided.where(~F.col("accepted"))})
 
 
-def transfer_registrations(t: Tables, max_rounds: int = 1000) -> TableChange:
+def transfer_registrations(t: Tables) -> TableChange:
     """Move students between courses within a semester, applying chained transfers in seq order.
 
     Reasons: missing_parameter, not_active (no active registration in the source
@@ -185,9 +185,7 @@ def transfer_registrations(t: Tables, max_rounds: int = 1000) -> TableChange:
         ON u.student_id = g.student_id AND u.semester = g.semester""", extra={"u": undecided}))
     decisions = [base.where(F.col("reason").isNotNull()).select("seq", F.lit(False).alias("accepted"), "reason")]
     state = involved
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():
         judged = materialize(query(t, """
             WITH e AS (SELECT u.*,
                               a.student_id IS NOT NULL AS active,
@@ -220,8 +218,6 @@ def transfer_registrations(t: Tables, max_rounds: int = 1000) -> TableChange:
                                   extra={"s": state, "m": moved}))
         undecided = materialize(judged.where(F.col("first_ok").isNotNull() & (F.col("seq") > F.col("first_ok")))
                                 .select("seq", "student_id", "course_id", "semester", "to_course_id"))
-    else:
-        raise RuntimeError("transfer rounds did not converge")
     decision = decisions[0]
     for d in decisions[1:]:
         decision = decision.unionByName(d)

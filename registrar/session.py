@@ -20,12 +20,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     AQE stays on so joins against small dimension tables become broadcast joins
     only when their measured size allows it, and skewed partitions of hot keys
-    (such as one very popular course) are split at run time.
+    (such as one very popular course) are split at run time.  The number of
+    shuffle partitions is set for a local master only; a cluster names its own.
     """
+    builder = SparkSession.builder
+    if master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
