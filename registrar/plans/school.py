@@ -277,3 +277,19 @@ def staff_initials(spark: SparkSession, path: str) -> DataFrame:
 
 def staff_course_listing(spark: SparkSession, path: str) -> DataFrame:
     return R.staff_course_listing(_t(spark, path), skip=100)
+
+
+def payment_not_backdated(spark: SparkSession, path: str) -> DataFrame:
+    return V.payment_not_backdated(read_school(spark, path))
+
+
+def mark_without_completion(spark: SparkSession, path: str) -> DataFrame:
+    return V.mark_without_completion(read_school(spark, path))
+
+
+def student_name_forms(spark: SparkSession, path: str) -> DataFrame:
+    return R.student_name_forms(_t(spark, path))
+
+
+def daily_payments(spark: SparkSession, path: str) -> DataFrame:
+    return R.daily_payments(_t(spark, path))

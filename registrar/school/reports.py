@@ -596,3 +596,27 @@ def actual_vs_planned_enrolment(t: Tables) -> DataFrame:
         FROM {course} c LEFT ANTI JOIN a ON c.course_id = a.course_id
         UNION ALL
         SELECT course_id, 'Planned' AS kind, CAST(max_students AS BIGINT) AS students FROM {course}""")
+
+
+def student_name_forms(t: Tables) -> DataFrame:
+    """Initials, reversed and listing forms, endings and lengths of every student's trimmed name."""
+    return query(t, """
+        SELECT student_id, concat(left(f, 1), '.', left(l, 1), '.') AS initials,
+               reverse(f) AS reversed_first, reverse(l) AS reversed_last, concat(l, ', ', f) AS listing_name,
+               right(l, 3) AS last_three, replace(concat(f, ' ', l), ' ', '_') AS file_name,
+               char_length(f) AS first_length, char_length(l) AS last_length
+        FROM (SELECT student_id, trim(first_name) AS f, trim(last_name) AS l FROM {student})""")
+
+
+def daily_payments(t: Tables) -> DataFrame:
+    """Payments of every calendar day from the first payment to the last, days without any included."""
+    return query(t, """
+        WITH paid AS (SELECT CAST(payment_date AS DATE) AS day, count(*) AS payments, sum(amount) AS total
+                      FROM {payment} GROUP BY 1),
+             days AS (SELECT explode(sequence(low, high)) AS day
+                      FROM (SELECT min(day) AS low, max(day) AS high FROM paid) WHERE low IS NOT NULL)
+        SELECT d.day AS payment_day, quarter(d.day) AS quarter, date_format(d.day, 'MMMM') AS month_name,
+               CAST(floor((dayofyear(d.day) + dayofweek(trunc(d.day, 'year')) - 2) / 7) + 1 AS INT) AS week,
+               date_format(d.day, 'EEEE') AS weekday_name, dayofyear(d.day) AS day_of_year,
+               coalesce(p.payments, 0) AS payments, CAST(coalesce(p.total, 0) AS DECIMAL(16,2)) AS total_amount
+        FROM days d LEFT JOIN paid p ON p.day = d.day""")

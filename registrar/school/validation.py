@@ -22,7 +22,7 @@ from registrar.operators.quality import (
     row_rules_sql,
     union_distinct,
 )
-from registrar.operators.sql import run_sql
+from registrar.operators.sql import query, run_sql
 from registrar.school.constraints import CROSS_COLUMN_RULES, SCHOOL_RULES, TEMPORAL_RULES, rule_args
 
 Tables = Mapping[str, DataFrame]
@@ -92,3 +92,33 @@ def validate_school_records(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFram
         parts.append(row_and_reference_sql(spec, SCHOOL_RULES, ROW_KINDS))
         parts.append(primary_key_sql(spec))
     return _run(raw, parts, as_of)
+
+
+_SEMESTER = "^[1-9][0-9][0-9][0-9][A-Z]$"
+
+
+def payment_not_backdated(raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payments later than ``as_of``, or from a year before the student's first year of registration.
+
+    A semester that is no year and letter says nothing about that year.
+    """
+    return query(raw, f"""
+        WITH first AS (SELECT student_id, min(CAST(left(trim(semester), 4) AS INT)) AS year FROM {{registration}}
+                       WHERE upper(trim(semester)) RLIKE '{_SEMESTER}' GROUP BY student_id),
+             broken AS (SELECT p.payment_id, explode(array_compact(array(
+                          CASE WHEN p.payment_date > CAST(:as_of AS TIMESTAMP_NTZ) THEN 'after_as_of' END,
+                          CASE WHEN year(p.payment_date) < f.year THEN 'before_registration' END))) AS rule
+                        FROM {{payment}} p LEFT JOIN first f ON f.student_id = p.student_id)
+        SELECT 'payment' AS table_name, rule, CAST(payment_id AS STRING) AS row_key FROM broken""", {"as_of": as_of})
+
+
+def mark_without_completion(raw: Mapping[str, DataFrame], current_semester: str = "2026S") -> DataFrame:
+    """Registrations with a mark although withdrawn, or without one although their semester is past."""
+    key = SCHOOL_RULES["registration"].row_key("r")
+    return query(raw, f"""
+        SELECT DISTINCT 'registration' AS table_name, rule, row_key FROM (
+          SELECT {key} AS row_key,
+                 CASE WHEN upper(trim(withdraw_yn)) <=> 'Y' THEN CASE WHEN mark IS NOT NULL THEN 'graded_while_withdrawn' END
+                      WHEN mark IS NULL AND upper(trim(semester)) RLIKE '{_SEMESTER}' AND upper(trim(semester)) < :current
+                      THEN 'ungraded_in_past_semester' END AS rule
+          FROM {{registration}} r) WHERE rule IS NOT NULL""", {"current": current_semester})
