@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from registrar.llm import (exact_duplicates, fingerprints, mixing, near_duplicates, packing, repeated_passages, shards,
                            token_counts, token_files, toxicity)
+from registrar.llm.shingles import shingle
 from registrar.llm.tokens import tokenizer_file
 from registrar.session import ensure_checkpoint_dir
 
@@ -77,6 +78,29 @@ def test_near_duplicates(docs):
     assert groups[3] == 3 and groups[4] == 4 and groups[5] == groups[6] == 5 and groups[9] == 9
 
 
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
+    """Copies of one text with more or fewer words changed, so that many are close to the threshold."""
+    monkeypatch.setattr(near_duplicates, "STRIDE", 4)
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 16)
+    r, base, texts = random.Random(3), words(7, 200).split(), []
+    for i in range(120):
+        changed = r.choice((1, 3, 6, 12, 30))
+        texts.append(" ".join(f"w{i}x{at}" if r.random() < changed / 200 else word for at, word in enumerate(base)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = shingle(texts)
+    weight = near_duplicates.count_frequent(table).of(found)
+    sets = [dict(zip(found.hashes[i:j].tolist(), weight[i:j].tolist())) for i, j in zip(found.starts, found.starts[1:])]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            common = sum(min(w, sets[b].get(h, 0)) for h, w in sets[a].items())
+            if common >= 0.8 * (sum(sets[a].values()) + sum(sets[b].values()) - common):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 10
+    assert {x.doc_id: x.group_id for x in near_duplicates.find_near_duplicates(table).collect()} == dict(enumerate(group))
+
+
 def test_packing_covers_every_token_once(docs):
     pieces = packing.pack_documents(docs.where("doc_id < 11"), tokenizer_file("word_bpe_49k.json"), length=256).collect()
     for key, at in (("doc_id", "start"), ("sequence_id", "offset")):
