@@ -36,7 +36,7 @@ _MARKER_AFTER_24H = r"^([0-9]{8} [0-9]{2}:[0-9]{2}:[0-9]{2}) [AaPp][Mm]$"
 
 def ts_literal(value: dt.datetime) -> Column:
     """A timestamp-without-zone literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
 def years_before(value: dt.datetime, years: int) -> dt.datetime:
@@ -56,12 +56,15 @@ def parse_mixed_datetime(c: str | Column, patterns: list[str] = ORDER_DATE_PATTE
     """Parse date text of mixed shapes into a timestamp without zone.
 
     Null when the text is null or fits no shape.  Month names are English and
-    matched without regard to case.  Dates without a time are midnight.
+    matched without regard to case.  Dates without a time are midnight.  The
+    text is read as UTC and counted from the epoch, so the result is the same
+    in sessions whose zone skips or repeats an hour.
     """
     text = collapse_blanks(c)
     text = F.regexp_replace(text, _MARKER_AFTER_24H, "$1")
-    parsed = [F.try_to_timestamp(text, F.lit(p)) for p in patterns]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    parsed = [F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{p}X")) for p in patterns]
+    seconds = F.unix_seconds(F.coalesce(*parsed)).cast("decimal(18,6)")
+    return ts_literal(dt.datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
 
 
 def is_date(c: str | Column) -> Column:

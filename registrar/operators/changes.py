@@ -3,8 +3,8 @@
 Parquet tables cannot be updated in place, so every change job returns a
 :class:`TableChange`: the report a caller sees, the full next version of each
 changed table and the rows to append to history, archive or queue tables.
-:func:`write_change` writes them into a fresh folder, replacements parents
-first, so a failed job never leaves a half-changed input behind.
+:func:`write_change` writes them into a fresh folder, where readers find all
+of them or, after a failed job, none.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from registrar.session import materialize
 from registrar.sources import tables as io
 
 
@@ -27,16 +26,5 @@ class TableChange:
 
 
 def write_change(change: TableChange, target: str) -> dict[str, str]:
-    """Materialize the report once, then write replacements and appends under ``target``.
-
-    Every output derives from the same materialized inputs, so a request
-    changes all of its tables or none.
-    """
-    written = {}
-    for name, df in change.tables.items():
-        written.update(io.write_tables({name: df}, target))
-    for name, df in change.appends.items():
-        written[name] = io.append_table(df, target, name, change.partition_by.get(name, ()))
-    report = materialize(change.report)
-    written.update(io.write_tables({"report": report}, target))
-    return written
+    """Write replacements, appends and the report to the new folder ``target``, and publish them together."""
+    return io.publish_tables({**change.tables, **change.appends, "report": change.report}, target, change.partition_by)

@@ -88,11 +88,12 @@ def row_rules_sql(spec: TableRules, kinds: Sequence[str], only: Sequence[str] =
 
 
 def primary_key_sql(spec: TableRules) -> str:
-    """Keys that hold a null, or that two or more distinct rows share."""
+    """Keys that hold a null, or that two or more distinct rows share: then the least and greatest row differ."""
     return (
         f"SELECT '{spec.name}' AS table_name, 'primary_key' AS rule, row_key FROM ("
-        f"SELECT {spec.row_key()} AS row_key, max({spec.key_has_null()}) AS has_null, count(*) AS n "
-        f"FROM (SELECT DISTINCT * FROM {{{spec.name}}}) GROUP BY 1) WHERE n > 1 OR has_null"
+        f"SELECT {spec.row_key()} AS row_key, max({spec.key_has_null()}) AS has_null, "
+        f"min(struct(*)) AS least, max(struct(*)) AS greatest "
+        f"FROM {{{spec.name}}} GROUP BY row_key) WHERE has_null OR NOT (least <=> greatest)"
     )
 
 

@@ -23,8 +23,9 @@ from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from registrar.functions.dates import ORDER_DATE_PATTERNS
+from registrar.functions.dates import parse_mixed_datetime
 from registrar.functions.text import NAME_START_MASK, ORDER_PROVINCES, PHONE_MASK, POSTAL_CODE_MASK
 from registrar.operators.sql import decimal_arg, query, require
 from registrar.session import materialize
@@ -34,24 +35,12 @@ Tables = Mapping[str, DataFrame]
 
 FORMS = "(SELECT DISTINCT * FROM {order_forms})"
 
-_MARKER = r"^([0-9]{8} [0-9]{2}:[0-9]{2}:[0-9]{2}) [AaPp][Mm]$"
-
-
-def _order_ts_sql(column: str) -> str:
-    text = f"trim(regexp_replace({column}, ' +', ' '))"
-    tries = []
-    for p in ORDER_DATE_PATTERNS:
-        source = f"regexp_replace({text}, :marker, '$1')" if p == "yyyyMMdd HH:mm:ss" else text
-        tries.append(f"try_to_timestamp({source}, '{p}')")
-    return f"CAST(coalesce({', '.join(tries)}) AS TIMESTAMP_NTZ)"
-
 
 def standardize_order_dates(t: Tables) -> DataFrame:
     """Each form's date text parsed into a timestamp, with a 1/0 flag for text that holds a date."""
-    return query(t, f"""
-        SELECT order_number, order_date_text, order_ts, CAST(order_ts IS NOT NULL AS INT) AS is_date FROM (
-          SELECT order_number, order_date AS order_date_text, {_order_ts_sql('order_date')} AS order_ts
-          FROM (SELECT DISTINCT order_number, order_date FROM {{order_forms}}))""", {"marker": _MARKER})
+    dates = t["order_forms"].select("order_number", F.col("order_date").alias("order_date_text")).distinct()
+    return dates.withColumn("order_ts", parse_mixed_datetime("order_date_text")).withColumn(
+        "is_date", F.isnotnull("order_ts").cast("int"))
 
 
 def order_details_1nf(t: Tables) -> DataFrame:
@@ -65,10 +54,9 @@ def order_details_1nf(t: Tables) -> DataFrame:
 
 def orders_3nf(t: Tables) -> DataFrame:
     """One row per order: customer key, parsed date, subtotal, tax, total and line count."""
-    return query(t, f"""
-        SELECT order_number, customer_number, {_order_ts_sql('order_date')} AS order_ts, subtotal, gst,
-               subtotal + gst AS total, CAST(coalesce(size(items), 0) AS INT) AS line_count
-        FROM {FORMS}""", {"marker": _MARKER})
+    return t["order_forms"].distinct().select(
+        "order_number", "customer_number", parse_mixed_datetime("order_date").alias("order_ts"), "subtotal", "gst",
+        (F.col("subtotal") + F.col("gst")).alias("total"), F.coalesce(F.size("items"), F.lit(0)).alias("line_count"))
 
 
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "address", "city", "province", "postal_code",
@@ -249,5 +237,5 @@ def run_normalize_order_forms(spark: SparkSession, source: str, target: str) ->
     lost = order_forms_lossless(t, orders=tables["orders"], details=tables["order_details"])
     if not lost.isEmpty():
         raise RuntimeError("normalization would lose or change order forms; nothing written")
-    io.write_tables(tables, target)
+    io.publish_tables(tables, target)
     return materialize(normalized_counts(t, tables))

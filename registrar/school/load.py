@@ -118,25 +118,24 @@ def run_load_school_records(spark: SparkSession, source: str, target: str, as_of
     raw = io.read_school(spark, source)
     violations = materialize(validate_school_records(raw, as_of))
     result = load_school_records(raw, as_of, violations, checkpoint=True)
-    io.write_tables({"violations": violations}, target)
-    io.write_tables(result.tables, target)
-    io.write_tables({f"quarantine_{n}": q for n, q in result.quarantine.items()}, target)
-    summary = materialize(result.summary)
-    io.write_tables({"load_summary": summary}, target)
-    return summary
+    quarantine = {f"quarantine_{n}": q for n, q in result.quarantine.items()}
+    written = io.publish_tables(
+        {"violations": violations, **result.tables, **quarantine, "load_summary": result.summary}, target)
+    return spark.read.parquet(written["load_summary"])
 
 
 _LOADED: dict[tuple, dict[str, DataFrame]] = {}
 
 
-def _fingerprint(path: str) -> tuple:
-    stamps = []
+def table_versions(spark: SparkSession, path: str) -> tuple:
+    """Time of change, bytes and files of every raw table, asked of the file system that holds it."""
+    sc, versions = spark.sparkContext, []
     for name in SCHOOL_RULES:
-        try:
-            stamps.append(os.stat(io.table_path(path, name)).st_mtime_ns)
-        except OSError:
-            stamps.append(None)
-    return tuple(stamps)
+        table = sc._jvm.org.apache.hadoop.fs.Path(io.table_path(path, name))
+        files = table.getFileSystem(sc._jsc.hadoopConfiguration())
+        held = files.getContentSummary(table)
+        versions.append((files.getFileStatus(table).getModificationTime(), held.getLength(), held.getFileCount()))
+    return tuple(versions)
 
 
 def loaded_tables(spark: SparkSession, path: str, as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
@@ -144,9 +143,9 @@ def loaded_tables(spark: SparkSession, path: str, as_of: dt.datetime = AS_OF) ->
 
     Reports and workflows read these.  The loaded tables are materialized with
     reliable checkpoints so validation runs once, not once per report; the
-    cache is keyed by session, folder, file times and ``as_of``.
+    cache is keyed by session, folder, the tables' versions and ``as_of``.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(path), _fingerprint(path), as_of)
+    key = (spark.sparkContext.applicationId, path, table_versions(spark, path), as_of)
     if key not in _LOADED:
         raw = io.read_school(spark, path)
         violations = materialize(validate_school_records(raw, as_of))

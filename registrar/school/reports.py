@@ -559,10 +559,11 @@ def staff_course_listing(t: Tables, skip: int = 0) -> DataFrame:
     require(skip >= 0, "skip must be 0 or more")
     listing = query(t, """
         SELECT concat(s.first_name, ' ', s.last_name) AS staff_name, c.course_name,
-               s.last_name, s.first_name
+               s.last_name, s.first_name, r.student_id, r.semester
         FROM {registration} r JOIN {staff} s ON s.staff_id = r.staff_id
         JOIN {course} c ON c.course_id = r.course_id""")
-    return skip_rows(listing, ["last_name", "first_name", "course_name"], int(skip)).select("staff_name", "course_name")
+    # Student and semester split the many registrations of a popular course over several tasks.
+    return skip_rows(listing, ["last_name", "first_name", "course_name", "student_id", "semester"], int(skip)).select("staff_name", "course_name")
 
 
 def view_roll_call(t: Tables) -> DataFrame:

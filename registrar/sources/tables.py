@@ -1,9 +1,9 @@
 """Readers and writers for the Parquet tables.
 
 Every table is one Parquet dataset ``<folder>/<name>.parquet``.  Outputs of a
-job go to a fresh folder chosen by the caller, never over an input, and the
-folder is written table by table in the order given (parents first), so a
-reader that sees the ``_SUCCESS`` marker of the last table sees them all.
+job go to a fresh folder chosen by the caller, never over an input.  The list
+of tables in it is written last, and :func:`read_published` reads only what is
+listed, so a reader sees all tables of a job or none.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from registrar.sources import schemas
 
+#: The table that lists the others of a finished job.
+PUBLISHED = "published_tables"
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
@@ -69,12 +72,20 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "erro
     return written
 
 
-def append_table(df: DataFrame, folder: str, name: str, partition_by: Iterable[str] = ()) -> str:
-    """Append rows to a history, archive or queue table."""
-    path = table_path(folder, name)
-    writer = df.write.mode("append")
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
-    return path
+def publish_tables(tables: Mapping[str, DataFrame], folder: str,
+                   partition_by: Mapping[str, Iterable[str]] | None = None) -> dict[str, str]:
+    """Write the tables of one job to a new ``folder``, then the list that makes them readable together.
+
+    A job that fails on the way leaves no list; run it again with another folder.
+    """
+    for name, df in tables.items():
+        df.write.partitionBy(*(partition_by or {}).get(name, ())).parquet(table_path(folder, name))
+    spark = next(iter(tables.values())).sparkSession
+    write_tables({PUBLISHED: spark.createDataFrame([(n,) for n in tables], "table_name string").coalesce(1)}, folder)
+    return {name: table_path(folder, name) for name in tables}
+
+
+def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All tables that a job published in ``folder``; an error if it did not finish."""
+    listed = spark.read.parquet(table_path(folder, PUBLISHED)).collect()
+    return {r.table_name: spark.read.parquet(table_path(folder, r.table_name)) for r in listed}

@@ -51,3 +51,14 @@ def test_day_boundaries_ignore_time(spark):
     df = spark.createDataFrame([(dt.datetime(2020, 1, 1, 23, 59), dt.datetime(2020, 1, 2, 0, 1))],
                                "s timestamp_ntz, e timestamp_ntz")
     assert df.select(dates.day_boundaries("s", "e")).first()[0] == 1
+
+
+def test_times_that_the_session_zone_skips_stay_as_written(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2019-03-10 02:30:00",), ("Mar 10 2019 2:30AM",), ("Feb 1, 1969",), ("soon",), (None,)], "t string")
+        got = [r[0] for r in df.select(dates.parse_mixed_datetime("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2019-03-10 02:30:00", "2019-03-10 02:30:00", "1969-02-01 00:00:00", None, None]

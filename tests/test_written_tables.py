@@ -1,10 +1,14 @@
 """What changes write: whole tables when they apply, nothing when they are refused."""
 
-from tests.conftest import D, TS, request
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+from tests.conftest import D, TS, frame, request, school
 from tests.test_workflows import tables
 
-from registrar.operators.changes import write_change
-from registrar.school import changes, reports, rules, workflows
+from registrar.operators.changes import TableChange, write_change
+from registrar.school import changes, load, reports, rules, workflows
+from registrar.sources.tables import publish_tables, read_published
 
 
 def written(spark, change, target, name):
@@ -62,3 +66,38 @@ def test_transfers_are_chained_to_the_end(spark):
     steps = [request(i + 1, "TRANSFER", student_id=1, course_id=a, semester="2024S", to_course_id=b)
              for i, (a, b) in enumerate(zip(courses, courses[1:]))]
     assert all(r.accepted for r in workflows.transfer_registrations(tables(spark, steps)).report.collect())
+
+
+def test_published_tables_are_read_back_whole(spark, tmp_path):
+    t = tables(spark, [request(1, "REGISTER", student_id=4, course_id="HIST200", semester="2024S")])
+    change = rules.reject_batch(t)
+    write_change(change, str(tmp_path / "out"))
+    found = read_published(spark, str(tmp_path / "out"))
+    assert set(found) == {*change.tables, *change.appends, "report"}
+    assert found["registration"].exceptAll(change.tables["registration"]).isEmpty()
+
+
+def test_a_write_that_breaks_halfway_publishes_nothing(spark, tmp_path):
+    good, bad = spark.range(3), spark.range(3).select(F.raise_error(F.lit("broken for the test")).alias("id"))
+    with pytest.raises(PySparkException):
+        write_change(TableChange(good, {"first": good, "second": bad}), str(tmp_path / "out"))
+    assert (tmp_path / "out" / "first.parquet").exists()
+    with pytest.raises(PySparkException):
+        read_published(spark, str(tmp_path / "out"))
+
+
+def test_history_is_partitioned_as_the_change_says(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, kind string")
+    publish_tables({"history": rows}, str(tmp_path / "out"), {"history": ("kind",)})
+    assert (tmp_path / "out" / "history.parquet" / "kind=a").exists()
+    assert read_published(spark, str(tmp_path / "out"))["history"].where("kind = 'b'").first().id == 2
+
+
+def test_changed_input_is_loaded_again(spark, tmp_path):
+    raw, folder = school(spark), str(tmp_path)
+    for name, rows in raw.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    assert load.loaded_tables(spark, folder)["staff_position"].count() == 0
+    assert load.loaded_tables(spark, folder) is load.loaded_tables(spark, folder)
+    frame(spark, "staff_position", [(1, "Dean")]).write.mode("append").parquet(f"{folder}/staff_position.parquet")
+    assert load.loaded_tables(spark, folder)["staff_position"].count() == 1
