@@ -33,9 +33,9 @@ class Shingles:
     starts: np.ndarray
 
 
-def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word, from one running sum over the bytes."""
-    inside = IN_WORD[data]
+    inside = in_word[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
     starts, ends = edges[::2], edges[1::2]
     powers = np.cumprod(np.full(len(data), FACTOR, np.uint64))

@@ -131,6 +131,30 @@ def test_repeated_passages_keep_the_first(docs):
     assert TEXTS[4][span.start:span.end] == words(3, 30) and span.first_doc_id == 3
 
 
+def test_repeated_passages_equal_all_windows(spark):
+    """Passages in the middle of lines, across line breaks and in short lines, against a scan of all windows of 8 words."""
+    r, pool, seen, expected, rows = random.Random(5), [words(20 + i, 30).split() for i in range(6)], {}, {}, []
+    for i in range(60):
+        text = words(100 + i, r.randint(0, 12)).split()
+        for _ in range(r.randint(1, 3)):
+            passage = r.choice([*pool, ["la", "li"] * 20])
+            start = r.randint(0, 20)
+            text += passage[start: start + r.randint(5, 20)] + words(r.randint(200, 999), r.randint(0, 6)).split()
+        repeated = set()
+        for at in range(len(text) - 7):
+            first = seen.setdefault(tuple(text[at: at + 8]), (i, at))
+            if first[0] < i or first[1] + 8 <= at:
+                repeated.update(range(at, at + 8))
+        expected[i] = [word for at, word in enumerate(text) if at not in repeated]
+        rows.append((i, "".join(word.upper() + r.choice((" ", " ", "\n", "\u00a0 ")) for word in text)))
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 8).collect()
+    assert {x.doc_id: x.text.lower().split() for x in found} == expected
+    texts = dict(rows)
+    for span in (s for x in found for s in [(x.doc_id, s) for s in x.removed or ()]):
+        own, first = texts[span[0]][span[1].start:].split()[:8], texts[span[1].first_doc_id][span[1].first_start:].split()[:8]
+        assert own == first
+
+
 def test_exact_duplicates(docs):
     rows = exact_duplicates.find_exact_duplicates(docs, runs=8, fan_in=2).collect()
     groups = {}
