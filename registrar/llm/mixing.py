@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.llm.numbering import number_within
-from registrar.session import materialize
 
 
 def square_root_weights(docs: DataFrame) -> DataFrame:
@@ -14,61 +15,61 @@ def square_root_weights(docs: DataFrame) -> DataFrame:
     return docs.groupBy("source").agg(F.sqrt(F.count("*")).alias("weight"))
 
 
-def slot_schedule(weights: DataFrame, slots_per_source: int = 50) -> DataFrame:
-    """One period of the block schedule: (source, share, period, slots).
+def slot_schedule(weights: DataFrame) -> DataFrame:
+    """How each source finds the slots of its blocks: (source, share, path).
 
-    The period has ``slots_per_source`` slots for each source on average.  A
-    source gets ``share`` of them in proportion to its weight, at least one.
-    Its k-th block is released at slot ``floor((k - 1) * period / share)`` and
-    due by slot ``ceil(k * period / share)``; each slot goes to the released
-    block that is due first.  After any number of slots a source is therefore
-    less than one block away from its share.  The schedule is computed in one
-    row and depends on the number of sources only, not on the documents.
+    The two sources, or groups of sources, with the least weight are joined to
+    a group until one is left.  Of the first m slots of a group its first part
+    gets its exact share of m, rounded to a whole number, and the other part
+    the rest.  ``path`` has a source's parts from its own to the largest, so
+    ``slot_of`` finds any block's slot by itself.  Nothing is rounded to a
+    period: after any number of slots a source is less than two blocks away
+    from its exact share, and at most half a block if it has half the weight.
     """
-    listed = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight")).agg(
-        F.sum("weight").alias("total"), F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("sources"))
-    share = lambda s: F.greatest(F.lit(1), F.round(s.weight / F.col("total") * F.size("sources") * slots_per_source))
-    table = listed.select(F.transform("sources", lambda s: F.struct(
-        s.source.alias("source"), share(s).cast("long").alias("share"), F.array().cast("array<long>").alias("slots"))).alias("entries"))
-    table = table.withColumn("period", F.aggregate("entries", F.lit(0).cast("long"), lambda total, s: total + s.share))
-
-    def next_due(state: Column, slot: Column) -> Column:
-        """The place in ``state`` of the released block with the earliest deadline."""
-        due = F.transform(state, lambda s, i: F.when(
-            (F.size(s.slots) < s.share) & (F.floor(F.size(s.slots) * F.col("period") / s.share) <= slot),
-            F.struct(F.ceil((F.size(s.slots) + 1) * F.col("period") / s.share).alias("deadline"), i.alias("place"))))
-        return F.array_min(due).place
-
-    def give(state: Column, slot: Column) -> Column:
-        # The array of one element names the chosen place, so that it is computed once a slot.
-        return F.transform(F.array(next_due(state, slot)), lambda chosen: F.transform(state, lambda s, i: F.struct(
-            s.source.alias("source"), s.share.alias("share"),
-            F.when(i == chosen, F.concat(s.slots, F.array(slot))).otherwise(s.slots).alias("slots"))))[0]
-
-    filled = table.where("period > 0").select(
-        "period", F.explode(F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("period") - 1), F.col("entries"), give)).alias("s"))
-    return filled.select("s.source", "s.share", "period", "s.slots")
+    listed = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    # One row per source, however many documents there are.
+    sources = sorted(((r.weight, r.source) for r in listed.collect()), key=lambda s: (s[0], s[1] is not None, s[1] or ""))
+    paths: list[list[tuple[float, bool]]] = [[] for _ in sources]
+    groups = [(weight, i, [i]) for i, (weight, _) in enumerate(sources)]
+    while len(groups) > 1:
+        small, large = heapq.heappop(groups), heapq.heappop(groups)
+        both = small[0] + large[0]
+        for weight, _, members in (small, large):
+            for i in members:
+                paths[i].append((weight / both, members is large[2]))
+        heapq.heappush(groups, (both, small[1], small[2] + large[2]))
+    total = sum(weight for weight, _ in sources)
+    return weights.sparkSession.createDataFrame(
+        [(source, weight / total, path) for (weight, source), path in zip(sources, paths)],
+        f"source {weights.schema['source'].dataType.simpleString()}, share double, path array<struct<part: double, first: boolean>>")
+
+
+def slot_of(block: Column) -> Column:
+    """The slot of a source's block, both counted from 0, by the column ``path``."""
+    def within(number: Column, step: Column) -> Column:
+        middle = (number - 0.5) / step.part
+        return F.when(step.first, F.ceil(middle)).otherwise(F.floor(middle) + 1).cast("double")
+
+    return (F.aggregate("path", (block + 1).cast("double"), within) - 1).cast("long")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_docs: int = 16) -> DataFrame:
     """The place of every document in a corpus mixed to target weights.
 
     The documents of each source are shuffled by a hash of their id and cut
-    into blocks of ``block_docs``.  Blocks take the slots of ``slot_schedule``
-    period after period.  No document is dropped or repeated: once a source is
+    into blocks of ``block_docs``.  Blocks take the slots of ``slot_schedule``.  No document is dropped or repeated: once a source is
     used up, the others go on in proportion to their weights.  Sources without
     a weight or with one of 0 come last.  A null source is a source like any
     other; repeated rows get places of their own.
 
     Columns: doc_id, source, block (in its source), slot (null without a weight), position (gapless from 0).
     """
-    schedule = materialize(slot_schedule(square_root_weights(docs) if weights is None else weights))
+    schedule = slot_schedule(square_root_weights(docs) if weights is None else weights)
     rows = docs.select("doc_id", "source", F.xxhash64("doc_id").alias("shuffle"))
     ranked = number_within(rows, ["source"], ["shuffle", "doc_id"], "rank").withColumn(
         "block", F.floor(F.col("rank") / block_docs))
-    planned = schedule.select(F.col("source").alias("planned"), "share", "period", "slots")
-    slot = F.floor(F.col("block") / F.col("share")) * F.col("period") + F.get("slots", (F.col("block") % F.col("share")).cast("int"))
+    planned = schedule.select(F.col("source").alias("planned"), "share", "path")
     # One row per source: the size of the schedule does not depend on the number of documents.
     placed = ranked.join(F.broadcast(planned), F.col("source").eqNullSafe(F.col("planned")), "left").select(
-        "doc_id", "source", "block", "rank", slot.alias("slot"), F.isnull("share").alias("unplanned"))
+        "doc_id", "source", "block", "rank", slot_of(F.col("block")).alias("slot"), F.isnull("share").alias("unplanned"))
     return number_within(placed, [], ["unplanned", "slot", "source", "rank"], "position").drop("rank", "unplanned")

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from registrar.llm import (exact_duplicates, fingerprints, mixing, near_duplicates, packing, repeated_passages, shards,
@@ -59,13 +60,19 @@ def test_token_counts_are_greedy():
         assert counter.count(word) == count
 
 
-def test_sources_stay_within_a_block_of_their_share(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 2.0)], "source string, weight double")
-    schedule = mixing.slot_schedule(weights).collect()
-    for row in schedule:
-        for t in range(row.period + 1):
-            assert abs(sum(s < t for s in row.slots) - t * row.share / row.period) < 1
-    assert sorted(s for row in schedule for s in row.slots) == list(range(schedule[0].period))
+@pytest.mark.parametrize("weights, most", [
+    ({"a": 5.0, "b": 3.0, "c": 2.0}, 1), ({"a": 0.999, "b": 0.001}, 1), ({"hot": 1000.0, **{f"s{i}": 316.2 + i for i in range(20)}}, 1),
+    ({f"s{i}": 1.7 ** i for i in range(12)}, 2)])
+def test_sources_stay_within_a_block_of_their_weight(spark, weights, most):
+    """Over a long run, against the given weights; weights that grow by a factor may be two blocks off."""
+    slots, total = 20000, sum(weights.values())
+    schedule = mixing.slot_schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"))
+    rows = schedule.selectExpr("source", "path", f"explode(sequence(0L, cast(share * {slots} as long) + 2)) block").select(
+        "source", mixing.slot_of(F.col("block")).alias("slot")).where(F.col("slot") < slots).collect()
+    assert sorted(r.slot for r in rows) == list(range(slots))
+    for source, weight in weights.items():
+        taken = np.cumsum(np.bincount([r.slot for r in rows if r.source == source], minlength=slots))
+        assert np.abs(taken - np.arange(1, slots + 1) * weight / total).max() < most
 
 
 def test_mixing_places_every_row_once(docs):
