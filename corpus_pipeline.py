@@ -43,9 +43,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_placed_id"))).orderBy("_place").select(docs.columns)
 
 
+def written_order(docs: DataFrame) -> DataFrame:
+    """Add ``place``, which grows in the order in which Spark wrote the rows: by partition, file of the partition and row."""
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    return docs.select("*", (F.shiftleft(number(r"^part-(\d+)"), 43) + F.shiftleft(number(r"-c(\d+)"), 33)
+                             + F.col("_metadata.row_index")).alias("place"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """The place of every piece of every document in sequences of 2048 tokens, which follow the mixed order of the files."""
+    return packing.pack_documents(written_order(docs), tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

@@ -17,30 +17,34 @@ from registrar.session import materialize
 
 #: Lengths are rounded up to this many classes for the linear program.
 CLASSES = 128
+#: Pieces that are packed together when sequences follow an order.
+STRETCH = 1 << 14
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Cut every document's ids into pieces of ``length``, the last one shorter.
 
     Columns: doc_id, start, length, ids_crc32 (of the piece's ids as
-    little-endian unsigned 32-bit integers), doc_tokens.  Each document ends
-    with ``end_id``; a null text is an empty one.
+    little-endian unsigned 32-bit integers), doc_tokens, and place if ``docs``
+    has it.  Each document ends with ``end_id``; a null text is an empty one.
     """
+    placed = ["place"] if "place" in docs.columns else []
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *placed]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, text, *place in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
+                                            *(batch.column(c).to_pylist() for c in placed)):
                 ids = encoder.encode(text.as_py()) + end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at: at + 4 * length]
-                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            names = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5, names)
+                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *place))
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * len(names), names)
 
-    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    return rows.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text", *placed)
+    return rows.mapInArrow(cut, ", ".join(f"{name} long" for name in names))
 
 
 def best_pattern(values: np.ndarray) -> tuple[float, np.ndarray]:
@@ -147,12 +151,54 @@ def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     return placed.select(*pieces.columns, "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
 
 
+def fill_patterns(lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of every piece; the pieces of each class fill evenly spread patterns in order."""
+    classes = -(-lengths // -(-length // CLASSES))
+    plan = cutting_patterns(np.bincount(classes, minlength=-(-length // -(-length // CLASSES)) + 1)[1:].astype(float))
+    uses = sorted(((use + 0.5) / times, i) for i, (_, times) in enumerate(plan) for use in range(int(times)))
+    waiting = {c: iter(np.flatnonzero(classes == c).tolist()) for c in np.unique(classes).tolist()}
+    sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    for number, (_, i) in enumerate(uses):
+        end = 0
+        for c in np.flatnonzero(plan[i][0]).tolist():
+            for _ in range(int(plan[i][0][c])):
+                piece = next(waiting[c + 1])
+                sequence[piece], offset[piece] = number, end
+                end += int(lengths[piece])
+    return sequence, offset
+
+
+def pack_in_order(pieces: DataFrame, length: int = 2048) -> DataFrame:
+    """Like ``pack_pieces``, with sequences that follow the column ``place`` of the pieces.
+
+    Every ``STRETCH`` pieces in a row are packed by themselves, because what
+    lengths there are can change along the order, as when a source is used up.
+    """
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("rank")
+        sequence, offset = fill_patterns(rows["length"].to_numpy(), length)
+        return rows.drop_columns(["rank", "place"]).append_column("sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    names = [c for c in pieces.columns if c != "place"]
+    ranked = number_within(pieces, [], ["place", "start"], "rank").withColumn("stretch", F.floor(F.col("rank") / STRETCH))
+    packed = materialize(ranked.groupBy("stretch").applyInArrow(
+        pack, ", ".join(f"{name} long" for name in [*names, "stretch", "sequence", "offset"])))
+    # One row per stretch.
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = packed.groupBy("stretch").agg((F.max("sequence") + 1).alias("sequences")).select(
+        "stretch", F.coalesce(F.sum("sequences").over(earlier), F.lit(0)).alias("first"))
+    return packed.join(F.broadcast(firsts), "stretch").select(
+        *names, (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens with little padding.
 
     One row per piece: doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset.  Every id lies in exactly one piece.  Null and empty
     texts are packed as their end id; repeated rows and rows without an id are
-    packed like any other; an empty table gives no rows.
+    packed like any other; an empty table gives no rows.  If ``docs`` has a
+    whole number ``place``, the sequences follow it.
     """
-    return pack_pieces(materialize(cut_documents(docs, tokenizer, length, end_id)), length)
+    pack = pack_in_order if "place" in docs.columns else pack_pieces
+    return pack(materialize(cut_documents(docs, tokenizer, length, end_id)), length)

@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from registrar.llm import (exact_duplicates, fingerprints, mixing, near_duplicates, packing, repeated_passages, shards,
                            token_counts, token_files, toxicity)
 from registrar.llm.shingles import shingle
 from registrar.llm.tokens import tokenizer_file
-from registrar.session import ensure_checkpoint_dir
+from registrar.session import ensure_checkpoint_dir, materialize_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, position long, class string"
 
@@ -119,6 +120,28 @@ def test_packing_covers_every_token_once(docs):
             assert end == own[0].doc_tokens if key == "doc_id" else end <= 256
 
 
+def test_sequences_follow_the_mix(spark, monkeypatch):
+    """The rare source has the last ids and the longest texts, yet the first quarter of the sequences has its share."""
+    monkeypatch.setattr(packing, "STRETCH", 200)
+    rows = [(i, words(i, 40 + i % 50 + 60 * (i >= 1200)), "rare" if i >= 1200 else "common") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    mixed = materialize_table(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    order = [r.doc_id for r in corpus_pipeline.written_order(mixed).orderBy("place").collect()]
+    assert order == [r.doc_id for r in mixing.mix_sources(docs).orderBy("position").collect()]
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert sorted({p.doc_id for p in pieces}) == list(range(1600))
+    place, last = {doc_id: at for at, doc_id in enumerate(order)}, max(p.sequence_id for p in pieces)
+    assert np.corrcoef([p.sequence_id for p in pieces], [place[p.doc_id] for p in pieces])[0, 1] > 0.9
+    early = [p.doc_id >= 1200 for p in pieces if p.sequence_id < last / 4]
+    assert abs(np.mean(early) - np.mean([doc_id >= 1200 for doc_id in order[:400]])) < 0.1
+    for sequence in range(last + 1):
+        end = 0
+        for p in sorted((p for p in pieces if p.sequence_id == sequence), key=lambda p: p.offset):
+            assert p.offset == end
+            end += p.length
+        assert 0 < end <= 2048
+
+
 def test_fingerprints(docs):
     own = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = {r.doc_id: r for r in fingerprints.compare_edited(own, buckets=3).collect()}
