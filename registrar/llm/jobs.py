@@ -11,10 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm import (exact_duplicates, fingerprints, mixing, near_duplicates, packing, repeated_passages, shards,
-                           token_counts, token_files, toxicity)
+from registrar.llm import (alignment, exact_duplicates, fingerprints, mixing, near_duplicates, packing, pieces, repeated_passages,
+                           shards, token_counts, token_files, toxicity, whitening)
 from registrar.llm.tokens import tokenizer_file
-from registrar.session import ensure_checkpoint_dir
+from registrar.session import ensure_checkpoint_dir, materialize_table
 
 #: The chain's categories: what text quality says about a document helps to tell whether it is toxic.
 CATEGORIES = ("low_quality", "toxic")
@@ -82,3 +82,26 @@ def score_corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     chain = toxicity.train_chain(docs, category_labels(spark, folder), CATEGORIES)
     return toxicity.score_categories(docs.select("doc_id", "text"), chain).drop("text").withColumn(
         "toxic", F.col("toxic_probability") >= 0.5)
+
+
+def whiten_corpus_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, for distances that no common direction dominates."""
+    return whitening.whiten_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def encode_corpus_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode_pieces(pieces.encode_pieces(documents(spark, folder), model), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def align_corpus_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, for carrying embeddings or labels from one to the other."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align_texts(documents(spark, folder), *files).withColumn("groups_sha256", digest).drop("groups")
+    return alignment.count_links(materialize_table(aligned, "aligned-texts"), *files)
