@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registrar.llm.marked_words import Runs, numbered_blocks
+from registrar.llm.marked_words import Runs, as_lists, flatten, numbered_blocks
 from registrar.llm.pieces import MARK, piece_model, segment_words
 
 
@@ -69,10 +69,13 @@ class AlignedWords:
     groups: list[str]
     links: Runs
 
-
-def _flatten(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter((i for word in ids for i in word), np.int64, int(counts.sum())), counts
+    @classmethod
+    def joined(cls, parts: list[AlignedWords]) -> AlignedWords:
+        """The words of all parts, one after another."""
+        join = lambda kind, width, arrays: np.concatenate([np.zeros((0, *width), kind), *arrays])
+        return cls(join(bool, (), [p.whole for p in parts]), join(np.int64, (3,), [p.counts for p in parts]),
+                   [text for p in parts for text in p.groups],
+                   Runs.of(join(np.int64, (), [p.links.values for p in parts]), join(np.int64, (), [p.links.counts for p in parts])))
 
 
 def align_words(pair: TokenizerPair, words: list[str]) -> AlignedWords:
@@ -83,7 +86,7 @@ def align_words(pair: TokenizerPair, words: list[str]) -> AlignedWords:
         expected = b" " + word.encode()
         if not b"".join([pair.a_bytes[x] for x in a[i]]) == expected == b"".join([pair.b_bytes[x] for x in b[i]]):
             whole[i], a[i], b[i] = False, [], []
-    (a, a_counts), (b, b_counts) = _flatten(a), _flatten(b)
+    (a, a_counts), (b, b_counts) = flatten(a), flatten(b)
     a_ends, b_ends = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])
     cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
     a_sizes = np.diff(np.searchsorted(a_ends, cuts, side="right"), prepend=0)
@@ -105,11 +108,6 @@ def align_words(pair: TokenizerPair, words: list[str]) -> AlignedWords:
                         Runs.of(links, np.bincount(word_of_cut, sizes, len(words)).astype(np.int64)))
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *values]), kind))
-
-
 def align_texts(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
     """Align the tokens of every text by a byte-level tokenizer (A) and a SentencePiece model (B).
 
@@ -128,7 +126,7 @@ def align_texts(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, row = tokenizer_pair(tokenizer, model), TaskContext.get().partitionId() << 32
         for block in numbered_blocks(batches):
-            words = align_words(pair, block.words)
+            words = AlignedWords.joined([align_words(pair, words) for words in block.slices()])
             counts, groups, links = [], [], {"same": [], "same_times": [], "other": [], "other_times": []}
             for numbers in block.numbers:
                 if not words.whole[numbers].all():
@@ -145,7 +143,7 @@ def align_texts(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
                 "row": pa.array(np.arange(row, row + n)), "doc_id": pa.array(block.doc_ids, pa.int64()),
                 **{name: pa.array(column) for name, column in zip(("n_a", "n_b", "n_groups", "n_links"), columns)},
                 "groups": pa.array(groups, pa.string()),
-                **{name: _lists(values, pa.int64() if name == "other" else pa.int32()) for name, values in links.items()}})
+                **{name: as_lists(values, pa.int64() if name == "other" else pa.int32()) for name, values in links.items()}})
             row += n
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, (

@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together up to this many characters; a longer text stands alone.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
+#: Words are handed to a tokenizer in slices of this many.
+SLICE_WORDS = 10_000
 
 _START = re.compile(r"(?<=\S) ")
 
@@ -41,6 +43,10 @@ class Block:
     numbers: list[np.ndarray]
     words: list[str]
 
+    def slices(self) -> Iterator[list[str]]:
+        """The distinct words in short lists."""
+        return (self.words[at: at + SLICE_WORDS] for at in range(0, len(self.words), SLICE_WORDS))
+
 
 def numbered_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Blocks of the rows' texts (columns doc_id and text), in which every distinct word has one number."""
@@ -59,6 +65,18 @@ def numbered_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         yield Block(ids, numbers, list(numbering))
 
 
+def flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All values of the lists, one after another, and the length of each list."""
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter((value for values in lists for value in values), np.int64, int(counts.sum())), counts
+
+
+def as_lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    """An Arrow list for each array."""
+    ends = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *values]), kind))
+
+
 @dataclass
 class Runs:
     """Values of many words: those of word i are ``values[starts[i]:starts[i] + counts[i]]``."""
@@ -71,6 +89,12 @@ class Runs:
     def of(cls, values: np.ndarray, counts: np.ndarray) -> Runs:
         return cls(values, np.cumsum(counts) - counts, counts)
 
+    @classmethod
+    def of_lists(cls, slices: Iterable[list[list[int]]]) -> Runs:
+        """The runs in several lists of lists, of which only one is held at a time."""
+        flat = [flatten(lists) for lists in slices]
+        return cls.of(*(np.concatenate([np.zeros(0, np.int64), *parts]) for parts in zip(*flat))) if flat else cls.of(*flatten([]))
+
     def take(self, words: np.ndarray) -> np.ndarray:
         """The values of the given words, one after another."""
         counts = self.counts[words]

@@ -1,4 +1,4 @@
-"""SentencePiece ids of a corpus through a table of its distinct marked words."""
+"""SentencePiece ids of a corpus through tables of distinct marked words."""
 
 from __future__ import annotations
 
@@ -7,20 +7,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registrar.llm.marked_words import Runs, numbered_blocks
-from registrar.session import materialize_table
+from registrar.llm.marked_words import Runs, as_lists, numbered_blocks
 
 #: The mark that stands for a space in pieces.
 MARK = "▁"
 
-_NUMBERED = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int32()), ("numbers", pa.binary()),
-                       ("number", pa.int32()), ("word", pa.string())])
-
 
 @lru_cache(maxsize=2)
 def piece_model(path: str):
@@ -43,77 +38,31 @@ def segment_words(model, words: list[str]) -> list[list[int]]:
     return [ids or [model.piece_to_id(MARK)] for ids in model.encode(words, num_threads=1)]
 
 
-def _columns(n: int, **given: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([given.get(f.name, pa.nulls(n, f.type)).cast(f.type) for f in _NUMBERED], schema=_NUMBERED)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Word numbers as compressed bytes, lowest bytes first, since most numbers are small."""
-    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * n, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
-
-
-def _number_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of texts as word numbers, then rows of the block's distinct words."""
-    first = TaskContext.get().partitionId() << 32
-    for at, block in enumerate(numbered_blocks(batches)):
-        n, m = len(block.doc_ids), len(block.words)
-        yield _columns(n, block=pa.array(np.full(n, first + at)), doc_id=pa.array(block.doc_ids, pa.int64()),
-                       n_words=pa.array([len(x) for x in block.numbers], pa.int32()),
-                       numbers=pa.array([_pack(x) if len(x) else b"" for x in block.numbers], pa.binary()))
-        yield _columns(m, block=pa.array(np.full(m, first + at)), number=pa.array(np.arange(m)), word=pa.array(block.words, pa.string()))
-
-
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """Encode every text as the SentencePiece model in file ``model`` does, with its end id at the end.
 
     Columns: doc_id and ids (array of int), one row for each row of ``docs``.
-    Texts are split into marked words, which no piece can cross.  The words of
-    a block of texts are numbered; all blocks' words are shuffled and sorted
-    together, so that each distinct word of the corpus is segmented once for
-    each batch that holds it.  Its ids go back to the blocks, where every text
-    takes them by the numbers of its words.
+    No piece crosses the start of a marked word.  So each task keeps a table of
+    the distinct marked words of a block of its texts, segments each of them
+    once, and joins the ids back by the words' positions in the texts.  Nothing
+    is shuffled, and a task holds one block at a time.
 
     A null or empty text has the end id only.  Null and repeated ids and rows
     stay as they are, further columns are left out, and an empty table gives
     an empty one.
     """
 
-    def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = piece_model(model)
-        id_type = np.min_scalar_type(processor.vocab_size())
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids = [np.array(x, id_type).tobytes() for x in segment_words(processor, words.dictionary.to_pylist())]
-            yield pa.record_batch({"block": batch.column("block"), "number": batch.column("number"),
-                                   "ids": pa.array(ids, pa.binary()).take(words.indices)})
-
-    def place(texts: pa.Table, words: pa.Table) -> pa.Table:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = piece_model(model)
-        id_type = np.min_scalar_type(processor.vocab_size())
-        found: list[bytes] = [b""] * len(words)
-        for number, ids in zip(words.column("number").to_pylist(), words.column("ids").to_pylist()):
-            found[number] = ids
-        runs = Runs.of(np.frombuffer(b"".join(found), id_type), np.array([len(x) for x in found], np.int64) // id_type.itemsize)
-        end, placed = np.array([processor.eos_id()], np.int32), []
-        for n, numbers in zip(texts.column("n_words").to_pylist(), texts.column("numbers").to_pylist()):
-            placed += [runs.take(_unpack(numbers, n)).astype(np.int32), end] if n else [end]
-        counts = np.array([len(x) for x in placed])
-        ends = np.cumsum(counts)[np.array([x is end for x in placed], bool)]
-        ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(np.concatenate([end[:0], *placed])))
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": ids})
+        end = np.array([processor.eos_id()])
+        for block in numbered_blocks(batches):
+            table = Runs.of_lists(segment_words(processor, words) for words in block.slices())
+            ids = [np.concatenate((table.take(numbers), end)) for numbers in block.numbers]
+            yield pa.record_batch({"doc_id": pa.array(block.doc_ids, pa.int64()), "ids": as_lists(ids, pa.int32())})
 
+    # A mark in a text is a space to the model.
     spaced = F.replace("text", F.lit(MARK), F.lit(" ")).alias("text")
-    numbered = materialize_table(docs.select(F.col("doc_id").cast("long"), spaced).mapInArrow(
-        _number_words, "block long, doc_id long, n_words int, numbers binary, number int, word string"), "numbered-words")
-    words = numbered.where("number is not null").select("block", "number", "word")
-    segmented = words.repartition("word").sortWithinPartitions("word").mapInArrow(segment, "block long, number int, ids binary")
-    texts = numbered.where("number is null").select("block", "doc_id", "n_words", "numbers")
-    return texts.groupBy("block").cogroup(segmented.groupBy("block")).applyInArrow(place, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), spaced).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -122,7 +71,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = piece_model(model)
         for batch in batches:
-            texts = [None if ids is None else processor.decode(ids) for ids in batch.column("ids").to_pylist()]
+            texts = [processor.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
     rows = encoded.drop("text")
