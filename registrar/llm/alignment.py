@@ -50,6 +50,11 @@ class TokenizerPair:
         spaced = self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
         return [e.ids for e in spaced], segment_words(self.b, words)
 
+    @staticmethod
+    def joined(token_bytes: list[bytes], ids: list[list[int]]) -> list[bytes]:
+        """The bytes that each list of ids stands for."""
+        return [b"".join([token_bytes[i] for i in word]) for word in ids]
+
 
 @lru_cache(maxsize=2)
 def tokenizer_pair(tokenizer: str, model: str) -> TokenizerPair:
@@ -81,11 +86,9 @@ class AlignedWords:
 def align_words(pair: TokenizerPair, words: list[str]) -> AlignedWords:
     """Cut every word's tokens into the smallest groups that cover the same bytes, and link all tokens of a group."""
     a, b = pair.encode(words)
-    whole = np.ones(len(words), bool)
-    for i, word in enumerate(words):
-        expected = b" " + word.encode()
-        if not b"".join([pair.a_bytes[x] for x in a[i]]) == expected == b"".join([pair.b_bytes[x] for x in b[i]]):
-            whole[i], a[i], b[i] = False, [], []
+    expected = [b" " + word.encode() for word in words]
+    whole = np.array([x == y == z for x, y, z in zip(pair.joined(pair.a_bytes, a), expected, pair.joined(pair.b_bytes, b))], bool)
+    a, b = ([ids if kept else [] for ids, kept in zip(x, whole.tolist())] for x in (a, b))
     (a, a_counts), (b, b_counts) = flatten(a), flatten(b)
     a_ends, b_ends = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])
     cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)

@@ -20,11 +20,15 @@ BLOCK_CHARS = 1 << 22
 SLICE_WORDS = 10_000
 
 _START = re.compile(r"(?<=\S) ")
+_MORE_SPACE = re.compile(r" \s")
 
 
 def marked_words(text: str | None) -> list[str]:
     """The marked words of a space and ``text``, each without its first space; none for an empty or null text."""
-    return _START.split(text) if text else []
+    if not text:
+        return []
+    alone = text[0] != " " != text[-1] and not _MORE_SPACE.search(text)
+    return text.split(" ") if alone else _START.split(text)
 
 
 class Numbering(dict):
