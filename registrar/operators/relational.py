@@ -7,6 +7,8 @@
   join it to the parent, so the fact side shuffles only partial aggregates.
 * Dense surrogate keys are assigned from range-partitioned, checkpointed data
   plus a tiny per-partition offset table, never with a global window.
+* Ranks inside groups are taken the same way, so a group that holds most of
+  the rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -90,6 +92,46 @@ def dense_rank_ids(df: DataFrame, order_by: str, start: int | Column = 1, name:
     return out.drop("_mid", "_part", "_pos", "_offset")
 
 
+def rank_within(df: DataFrame, within: str | Sequence[str], order_by: str | Sequence[str], name: str = "place",
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, 3 ... in ``order_by`` order inside each value of ``within``, as ``row_number`` does.
+
+    A window would gather each group in one task.  Here the rows are
+    range-partitioned on group and order and checkpointed, so a large group
+    lies in many neighbouring partitions.  A row's rank is its place in its
+    partition plus the group's rows in earlier partitions, which come from one
+    count per partition and group.  Rows tied on every key are ranked in an
+    arbitrary but fixed order; nulls form a group of their own.
+    """
+    groups, keys = _cols(within), [*_cols(within), *_cols(order_by)]
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys))
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_mid", 33))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = tagged.groupBy(*groups, "_part").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    shifts = shifts.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    same = F.col("r._part") == F.col("s._part")
+    for g in groups:
+        same = same & F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}"))
+    rank = F.col("s._before") + F.col("r._mid") - F.col("s._first") + 1
+    return tagged.alias("r").join(shifts.alias("s"), same).select(*[F.col(f"r.{c}") for c in df.columns], rank.alias(name))
+
+
+def total_not_below_zero(df: DataFrame, key: str | Sequence[str], order_by: str, start: str, change: str,
+                         name: str = "total") -> DataFrame:
+    """Per key: ``start`` plus every ``change`` in ``order_by`` order, where each result below 0 becomes 0 at once.
+
+    Raising a result to 0 raises all later ones alike, so the last one is the
+    plain total less the lowest plain running total, if that is negative.
+    ``start`` must be the same in all rows of a key; no column may be null.
+    """
+    keys = _cols(key)
+    so_far = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = df.withColumn("_running", F.col(start) + F.sum(change).over(so_far))
+    return running.groupBy(*keys).agg(
+        (F.max_by("_running", order_by) - F.least(F.min("_running"), F.lit(0))).alias(name))
+
+
 def skip_rows(df: DataFrame, order_by: Sequence[str], n: int, partitions: int | None = None) -> DataFrame:
     """The rows after the first ``n`` in ``order_by`` order (SQL ``OFFSET n ROWS``), sorted.
 

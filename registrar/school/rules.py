@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.operators.changes import TableChange
-from registrar.operators.relational import dense_rank_ids
+from registrar.operators.relational import dense_rank_ids, rank_within
 from registrar.operators.sql import query
 from registrar.school import workflows
 from registrar.session import materialize
@@ -110,7 +110,7 @@ def waitlist_promote(registration: DataFrame, course: DataFrame, wait_list: Data
     use no seat; a student queued twice for a class is promoted at most once.
     """
     frames = {"registration": registration, "course": course, "w": wait_list}
-    promoted = query(frames, """
+    waiting = query(frames, """
         WITH q AS (SELECT w.* FROM {w} w LEFT ANTI JOIN {registration} g
                    ON g.student_id = w.student_id AND g.course_id = w.course_id AND g.semester = w.semester),
              q1 AS (SELECT student_id, course_id, semester, min(struct(added_on, log_id)) AS first
@@ -119,14 +119,12 @@ def waitlist_promote(registration: DataFrame, course: DataFrame, wait_list: Data
              act AS (SELECT g.course_id, g.semester, count_if(g.withdraw_yn = 'N' OR g.withdraw_yn IS NULL) AS active,
                             min(g.staff_id) AS staff_id
                      FROM {registration} g LEFT SEMI JOIN cand ON cand.course_id = g.course_id AND cand.semester = g.semester
-                     GROUP BY g.course_id, g.semester),
-             ranked AS (SELECT cand.*, c.max_students - coalesce(act.active, 0) AS free, c.max_students, act.staff_id,
-                               row_number() OVER (PARTITION BY cand.course_id, cand.semester
-                                                  ORDER BY cand.added_on, cand.log_id) AS place
-                        FROM cand JOIN {course} c ON c.course_id = cand.course_id
-                        LEFT JOIN act ON act.course_id = cand.course_id AND act.semester = cand.semester)
-        SELECT log_id, student_id, course_id, semester, staff_id FROM ranked
-        WHERE max_students IS NULL OR place <= free""")
+                     GROUP BY g.course_id, g.semester)
+        SELECT cand.*, c.max_students - coalesce(act.active, 0) AS free, act.staff_id
+        FROM cand JOIN {course} c ON c.course_id = cand.course_id
+        LEFT JOIN act ON act.course_id = cand.course_id AND act.semester = cand.semester""")
+    placed = rank_within(waiting, ("course_id", "semester"), ("added_on", "log_id"))
+    promoted = placed.where("free IS NULL OR place <= free").select("log_id", "student_id", "course_id", "semester", "staff_id")
     new_rows = query({"p": promoted}, """
         SELECT student_id, course_id, semester, CAST(NULL AS DECIMAL(5,2)) AS mark, 'N' AS withdraw_yn, staff_id
         FROM {p}""")

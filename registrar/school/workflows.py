@@ -9,7 +9,8 @@ Reasons are checked in a fixed order and the first failing one is reported.
 How requests that depend on each other are decided:
 
 * seats in a class: rank requests by ``seq`` within the class and compare
-  with the free seats (only classes with a limit are ranked);
+  with the free seats (only classes with a limit are ranked, and a class with
+  very many requests is ranked by many tasks);
 * repeats of one request: a grouped ``min(seq)`` per key, joined back;
 * the latest valid request per student wins: a grouped ``max(seq)``;
 * edits of one payment see earlier edits: the state before a request is the
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 
 from registrar.functions.text import POSTAL_CODE_MASK, PROVINCE_MASK
 from registrar.operators.changes import TableChange, write_change
-from registrar.operators.relational import dense_rank_ids
+from registrar.operators.relational import dense_rank_ids, rank_within, total_not_below_zero
 from registrar.operators.sql import query, require
 from registrar.school.load import loaded_tables
 from registrar.session import materialize
@@ -62,14 +63,10 @@ def _student_columns(overrides: Mapping[str, str]) -> str:
     return ", ".join(f"{overrides[c]} AS {c}" if c in overrides else f"s.{c}" for c in schemas.STUDENT.fieldNames())
 
 
-def _maybe(df: DataFrame, consistent: bool) -> DataFrame:
-    return materialize(df) if consistent else df
-
-
 # -- registrations -------------------------------------------------------------------------------------------------
 
 
-def register_students(t: Tables, consistent: bool = False) -> TableChange:
+def register_students(t: Tables) -> TableChange:
     """Admit registration requests while classes have room and charge the course cost.
 
     Reasons in order: missing_parameter, unknown_student, unknown_course,
@@ -97,18 +94,19 @@ def register_students(t: Tables, consistent: bool = False) -> TableChange:
                                   WHEN NOT known_course THEN 'unknown_course'
                                   WHEN registered OR seq > first_seq THEN 'already_registered'
                                   WHEN balance_owing > :limit THEN 'credit_hold' END AS pre_reason
-                   FROM j),
-             active AS (SELECT course_id, semester, count(*) AS active FROM {registration}
+                   FROM j)
+        SELECT seq, student_id, course_id, semester, max_students, pre_reason FROM p""", {"limit": CREDIT_LIMIT}, extra={"req": req})
+    waiting = decided.where("pre_reason IS NULL AND max_students IS NOT NULL").select("seq", "course_id", "semester", "max_students")
+    placed = rank_within(waiting, ("course_id", "semester"), "seq")
+    decided = query(t, """
+        WITH active AS (SELECT course_id, semester, count(*) AS active FROM {registration}
                         WHERE withdraw_yn = 'N' OR withdraw_yn IS NULL GROUP BY course_id, semester),
-             limited AS (SELECT p.seq, p.max_students - coalesce(a.active, 0) AS free,
-                                row_number() OVER (PARTITION BY p.course_id, p.semester ORDER BY p.seq) AS place
-                         FROM p LEFT JOIN active a ON a.course_id = p.course_id AND a.semester = p.semester
-                         WHERE p.pre_reason IS NULL AND p.max_students IS NOT NULL)
+             full AS (SELECT w.seq FROM {w} w LEFT JOIN active a ON a.course_id = w.course_id AND a.semester = w.semester
+                      WHERE w.place > w.max_students - coalesce(a.active, 0))
         SELECT p.seq, p.student_id, p.course_id, p.semester,
-               coalesce(p.pre_reason, CASE WHEN l.place > l.free THEN 'class_full' END) AS reason
-        FROM p LEFT JOIN limited l ON l.seq = p.seq""", {"limit": CREDIT_LIMIT}, extra={"req": req})
-    decided = _maybe(decided.select("seq", "student_id", "course_id", "semester",
-                                    F.col("reason").isNull().alias("accepted"), "reason"), consistent)
+               coalesce(p.pre_reason, CASE WHEN f.seq IS NOT NULL THEN 'class_full' END) AS reason
+        FROM {p} p LEFT JOIN full f ON f.seq = p.seq""", extra={"p": decided, "w": placed})
+    decided = decided.select("seq", "student_id", "course_id", "semester", F.col("reason").isNull().alias("accepted"), "reason")
     registration = query(t, """
         SELECT * FROM {registration} UNION ALL
         SELECT student_id, course_id, semester, CAST(NULL AS DECIMAL(5,2)), 'N', CAST(NULL AS BIGINT)
@@ -122,7 +120,7 @@ def register_students(t: Tables, consistent: bool = False) -> TableChange:
     return TableChange(decided, {"registration": registration, "student": student}, {"rejected_requests": rejected})
 
 
-def withdraw_registrations(t: Tables, consistent: bool = False) -> TableChange:
+def withdraw_registrations(t: Tables) -> TableChange:
     """Withdraw registrations and refund half the course cost (rounded down to the cent), floored at 0.
 
     Reasons: missing_parameter, not_registered, already_withdrawn (flag is Y or an
@@ -145,7 +143,6 @@ def withdraw_registrations(t: Tables, consistent: bool = False) -> TableChange:
                CASE WHEN d.reason IS NULL THEN CAST(floor(c.course_cost / 2, 2) AS DECIMAL(6,2)) END AS refund
         FROM d LEFT JOIN (SELECT course_id, course_cost FROM {course}) c ON c.course_id = d.course_id""",
                     extra={"req": req})
-    decided = _maybe(decided, consistent)
     registration = query(t, """
         SELECT g.student_id, g.course_id, g.semester, g.mark,
                CASE WHEN a.student_id IS NOT NULL THEN 'Y' ELSE g.withdraw_yn END AS withdraw_yn, g.staff_id
@@ -249,13 +246,10 @@ def _fold_payments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current, left = None, None
     for batch in batches:
         accepted, reasons, after = [], [], []
-        for student, balance, amount, pre in zip(batch["student_id"], batch["balance_owing"], batch["amount"],
-                                                 batch["pre_reason"]):
+        for student, balance, amount in zip(batch["student_id"], batch["balance_owing"], batch["amount"]):
             if student != current:
                 current, left = student, balance
-            if pre is not None and not (isinstance(pre, float) and pd.isna(pre)):
-                accepted.append(False), reasons.append(pre), after.append(None)
-            elif left is None or (isinstance(left, float) and pd.isna(left)):
+            if left is None or (isinstance(left, float) and pd.isna(left)):
                 accepted.append(True), reasons.append(None), after.append(None)
             elif amount > left:
                 accepted.append(False), reasons.append("overpayment"), after.append(None)
@@ -265,7 +259,7 @@ def _fold_payments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"seq": batch["seq"], "accepted": accepted, "reason": reasons, "balance_after": after})
 
 
-def post_payments(t: Tables, consistent: bool = False) -> TableChange:
+def post_payments(t: Tables) -> TableChange:
     """Record payments in seq order, lowering balances; reject invalid requests and overpayments.
 
     Reasons: missing_parameter, unknown_student, unknown_payment_type, bad_amount,
@@ -284,15 +278,16 @@ def post_payments(t: Tables, consistent: bool = False) -> TableChange:
         LEFT JOIN (SELECT student_id, balance_owing FROM {student}) s ON s.student_id = r.student_id
         LEFT JOIN (SELECT payment_type_id FROM {payment_type}) pt ON pt.payment_type_id = r.payment_type_id""",
                 extra={"req": req})
-    ordered = (pre.select("seq", "student_id", "balance_owing", "amount", "pre_reason")
+    ordered = (pre.where("pre_reason IS NULL").select("seq", "student_id", "balance_owing", "amount")
                .repartition("student_id").sortWithinPartitions("student_id", "seq"))
     folded = ordered.mapInPandas(_fold_payments, _FOLD_SCHEMA)
-    decided = pre.join(folded, "seq").select("seq", "student_id", "amount", "payment_type_id", "requested_at",
-                                             "accepted", "reason", "balance_after")
+    decided = pre.join(folded, "seq", "left").select(
+        "seq", "student_id", "amount", "payment_type_id", "requested_at", F.coalesce("accepted", F.lit(False)).alias("accepted"),
+        F.coalesce("pre_reason", "reason").alias("reason"), "balance_after")
     decided = materialize(decided)
     start = query(t, "SELECT coalesce(max(payment_id), 0) + 1 AS s FROM {payment}").scalar()
     ids = dense_rank_ids(decided.where("accepted").select("seq"), "seq", start=start, name="payment_id")
-    decided = _maybe(decided.join(ids, "seq", "left"), consistent)
+    decided = decided.join(ids, "seq", "left")
     report = decided.select("seq", "student_id", "accepted", "reason", "payment_id", "balance_after")
     new_payments = query(t, """
         SELECT payment_id, requested_at AS payment_date, amount, payment_type_id, student_id FROM {d}
@@ -306,7 +301,7 @@ def post_payments(t: Tables, consistent: bool = False) -> TableChange:
                        {"rejected_requests": report.where(~F.col("accepted"))})
 
 
-def update_payments(t: Tables, consistent: bool = False) -> TableChange:
+def update_payments(t: Tables) -> TableChange:
     """Change payments' amount, type and student, logging each prior row as an UPDATE.
 
     Requests apply in seq order.  For requests that pass the static checks, the
@@ -342,7 +337,7 @@ def update_payments(t: Tables, consistent: bool = False) -> TableChange:
         FROM r LEFT JOIN v ON v.seq = r.seq""", extra={"req": req})
     decided = materialize(decided.withColumn("accepted", F.col("reason").isNull()))
     ids = dense_rank_ids(decided.where("accepted").select("seq"), "seq", start=FIRST_AUDIT_ID, name="audit_id")
-    decided = _maybe(decided.join(ids, "seq", "left"), consistent)
+    decided = decided.join(ids, "seq", "left")
     report = decided.select("seq", "accepted", "reason", "audit_id")
     history = query(t, """
         SELECT audit_id, payment_id, payment_date, prior_amount, prior_type AS payment_type_id,
@@ -361,7 +356,7 @@ def update_payments(t: Tables, consistent: bool = False) -> TableChange:
                                                       "rejected_requests": report.where(~F.col("accepted"))})
 
 
-def delete_payments(t: Tables, consistent: bool = False) -> TableChange:
+def delete_payments(t: Tables) -> TableChange:
     """Delete payments, logging each removed row as a DELETE.
 
     Reasons: missing_parameter, unknown_payment (not stored, or deleted by an
@@ -383,7 +378,7 @@ def delete_payments(t: Tables, consistent: bool = False) -> TableChange:
         FROM r LEFT JOIN f ON f.payment_id = r.payment_id""", extra={"req": req})
     decided = materialize(decided.withColumn("accepted", F.col("reason").isNull()))
     ids = dense_rank_ids(decided.where("accepted").select("seq"), "seq", start=FIRST_AUDIT_ID, name="audit_id")
-    decided = _maybe(decided.join(ids, "seq", "left"), consistent)
+    decided = decided.join(ids, "seq", "left")
     report = decided.select("seq", "accepted", "reason", "audit_id")
     history = query(t, """
         SELECT d.audit_id, p.payment_id, p.payment_date, p.amount AS prior_amount, p.payment_type_id, p.student_id,
@@ -399,7 +394,7 @@ def delete_payments(t: Tables, consistent: bool = False) -> TableChange:
 # -- student details -----------------------------------------------------------------------------------------------
 
 
-def change_addresses(t: Tables, consistent: bool = False) -> TableChange:
+def change_addresses(t: Tables) -> TableChange:
     """Apply address changes; per student the latest valid request wins, unknown students are a no-op."""
     req = requests_of(t, "CHANGE_ADDRESS")
     decided = query(t, """
@@ -416,7 +411,6 @@ def change_addresses(t: Tables, consistent: bool = False) -> TableChange:
                                     ELSE 'applied' END) AS outcome
         FROM r LEFT JOIN l ON l.student_id = r.student_id""",
                     {"province_mask": PROVINCE_MASK, "postal_mask": POSTAL_CODE_MASK}, extra={"req": req})
-    decided = _maybe(decided, consistent)
     student = query(t, f"""
         SELECT {_student_columns({c: f'CASE WHEN a.seq IS NOT NULL THEN a.{c} ELSE s.{c} END'
                                   for c in ('street_address', 'city', 'province', 'postal_code')})}
@@ -427,7 +421,7 @@ def change_addresses(t: Tables, consistent: bool = False) -> TableChange:
                        {"rejected_requests": report.where(~F.col("outcome").isin("applied", "superseded", "no_op"))})
 
 
-def correct_names(t: Tables, consistent: bool = False) -> TableChange:
+def correct_names(t: Tables) -> TableChange:
     """Correct names; per student the latest valid request wins, unknown students are rejected."""
     req = requests_of(t, "CORRECT_NAME")
     decided = query(t, """
@@ -441,7 +435,6 @@ def correct_names(t: Tables, consistent: bool = False) -> TableChange:
         SELECT r.seq, r.student_id, r.first_name, r.last_name,
                coalesce(r.bad, CASE WHEN r.seq < l.last_seq THEN 'superseded' ELSE 'applied' END) AS outcome
         FROM r LEFT JOIN l ON l.student_id = r.student_id""", extra={"req": req})
-    decided = _maybe(decided, consistent)
     student = query(t, f"""
         SELECT {_student_columns({c: f'CASE WHEN a.seq IS NOT NULL THEN a.{c} ELSE s.{c} END'
                                   for c in ('first_name', 'last_name')})}
@@ -452,7 +445,7 @@ def correct_names(t: Tables, consistent: bool = False) -> TableChange:
                        {"rejected_requests": report.where(~F.col("outcome").isin("applied", "superseded", "no_op"))})
 
 
-def leave_clubs(t: Tables, consistent: bool = False) -> TableChange:
+def leave_clubs(t: Tables) -> TableChange:
     """Remove students from all their clubs; the earliest applied request of a student counts the clubs left."""
     req = requests_of(t, "LEAVE_CLUBS")
     decided = query(t, """
@@ -467,7 +460,6 @@ def leave_clubs(t: Tables, consistent: bool = False) -> TableChange:
                CASE WHEN r.known AND r.seq = f.first_seq THEN coalesce(m.clubs, 0) ELSE 0 END AS memberships_removed
         FROM r LEFT JOIN f ON f.student_id = r.student_id LEFT JOIN m ON m.student_id = r.student_id""",
                     extra={"req": req})
-    decided = _maybe(decided, consistent)
     membership = query(t, """
         SELECT * FROM {club_membership} c LEFT ANTI JOIN (SELECT student_id FROM {d} WHERE outcome = 'applied') a
         ON a.student_id = c.student_id""", extra={"d": decided})
@@ -513,23 +505,47 @@ def process_student_requests(t: Tables) -> DataFrame:
     return _queue_report(t, {action: job(t) for action, job in JOBS.items()})
 
 
+def balances_after(t: Tables, decided: Mapping[str, DataFrame]) -> DataFrame:
+    """New balance of every student whom an accepted admission, payment or withdrawal touches.
+
+    Starting from ``balance_owing``, the student's requests apply in ``seq``
+    order: an admission adds the course cost, a payment subtracts its amount, a
+    withdrawal its refund, and a result below 0 becomes 0.  An unknown balance
+    stays unknown (no row) until a withdrawal, which makes it 0.  ``decided``
+    holds the reports ``register``, ``pay`` and ``withdraw``, and the requests ``req``.
+    """
+    steps = query(t, """
+        WITH e AS (SELECT d.student_id, d.seq, CAST(c.course_cost AS DECIMAL(10,2)) AS change, false AS settles
+                   FROM {register} d JOIN {course} c ON c.course_id = d.course_id WHERE d.accepted
+                   UNION ALL SELECT r.student_id, r.seq, -r.amount, false FROM {pay} p JOIN {req} r ON r.seq = p.seq WHERE p.accepted
+                   UNION ALL SELECT student_id, seq, -refund, true FROM {withdraw} WHERE accepted),
+             f AS (SELECT student_id, min(seq) AS settled FROM e WHERE settles GROUP BY student_id)
+        SELECT e.student_id, e.seq, coalesce(s.balance_owing, 0) AS start,
+               CASE WHEN s.balance_owing IS NULL AND e.seq = f.settled THEN 0 ELSE e.change END AS change
+        FROM e JOIN (SELECT student_id, balance_owing FROM {student}) s ON s.student_id = e.student_id
+        LEFT JOIN f ON f.student_id = e.student_id
+        WHERE s.balance_owing IS NOT NULL OR e.seq >= f.settled""", extra={k: decided[k] for k in ("register", "pay", "withdraw", "req")})
+    return total_not_below_zero(steps, "student_id", "seq", "start", "change", "balance")
+
+
 def student_request_changes(t: Tables) -> TableChange:
     """The whole queue as one change: every changed table once, built from the accepted requests.
 
     Each job decides its requests on the tables at the start of the batch; the
     accepted requests are then applied together as small change sets joined to
-    the start tables by key, so no table is copied once per job.  A student's
-    balance is the start balance plus course charges, minus payments and
-    refunds; a null balance stays null unless a payment or refund touches it,
-    and a refund floors the result at zero.  A registration withdrawn by a
+    the start tables by key, so no table is copied once per job.  Each decision
+    is computed once for all outputs.  Balances follow the order of the
+    requests, see :func:`balances_after`.  A registration withdrawn by a
     withdrawal or a transfer becomes 'Y'; registrations added by admissions and
     transfers are appended once per key.  A payment deleted in the batch is
     removed even if the batch also edits it.  The payment history of edits and
     deletions is numbered afresh in ``seq`` order.
     """
     changes = {action: job(t) for action, job in JOBS.items()}
+    for change in changes.values():
+        change.report = materialize(change.report)
     report = _queue_report(t, changes)
-    frames = {f"{a.lower()}": c.report for a, c in changes.items()}
+    frames = {a.lower(): c.report for a, c in changes.items()}
     req = query(t, """
         SELECT seq, student_id, upper(trim(course_id)) AS course_id, upper(trim(semester)) AS semester,
                upper(trim(to_course_id)) AS to_course_id, amount, payment_type_id, payment_id, requested_at,
@@ -538,20 +554,10 @@ def student_request_changes(t: Tables) -> TableChange:
         FROM {student_requests}""")
     frames["req"] = req
     student = query(t, f"""
-        WITH charged AS (SELECT d.student_id, sum(c.course_cost) AS charged FROM {{register}} d
-                         JOIN {{course}} c ON c.course_id = d.course_id WHERE d.accepted GROUP BY d.student_id),
-             paid AS (SELECT p.student_id, sum(r.amount) AS paid FROM {{pay}} p JOIN {{req}} r ON r.seq = p.seq
-                      WHERE p.accepted GROUP BY p.student_id),
-             refunded AS (SELECT student_id, sum(refund) AS refunded FROM {{withdraw}} WHERE accepted
-                          GROUP BY student_id),
-             moved AS (SELECT r.student_id, r.street_address, r.city, r.province, r.postal_code
+        WITH moved AS (SELECT r.student_id, r.street_address, r.city, r.province, r.postal_code
                        FROM {{change_address}} a JOIN {{req}} r ON r.seq = a.seq WHERE a.outcome = 'applied'),
              renamed AS (SELECT r.student_id, r.first_name, r.last_name
-                         FROM {{correct_name}} n JOIN {{req}} r ON r.seq = n.seq WHERE n.outcome = 'applied'),
-             delta AS (SELECT coalesce(c.student_id, p.student_id, w.student_id) AS student_id,
-                              c.charged, p.paid, w.refunded
-                       FROM charged c FULL JOIN paid p ON p.student_id = c.student_id
-                       FULL JOIN refunded w ON w.student_id = coalesce(c.student_id, p.student_id))
+                         FROM {{correct_name}} n JOIN {{req}} r ON r.seq = n.seq WHERE n.outcome = 'applied')
         SELECT {_student_columns({
             'first_name': 'coalesce(n.first_name, s.first_name)',
             'last_name': 'coalesce(n.last_name, s.last_name)',
@@ -559,15 +565,11 @@ def student_request_changes(t: Tables) -> TableChange:
             'city': 'CASE WHEN m.student_id IS NULL THEN s.city ELSE m.city END',
             'province': 'CASE WHEN m.student_id IS NULL THEN s.province ELSE m.province END',
             'postal_code': 'CASE WHEN m.student_id IS NULL THEN s.postal_code ELSE m.postal_code END',
-            'balance_owing': (
-                'CAST(CASE WHEN x.refunded IS NOT NULL THEN greatest(coalesce(s.balance_owing, 0) '
-                '+ coalesce(x.charged, 0) - coalesce(x.paid, 0) - x.refunded, 0) '
-                'WHEN s.balance_owing IS NULL AND x.paid IS NOT NULL THEN NULL '
-                'ELSE s.balance_owing + coalesce(x.charged, 0) - coalesce(x.paid, 0) END AS DECIMAL(7,2))'),
+            'balance_owing': 'CAST(coalesce(x.balance, s.balance_owing) AS DECIMAL(7,2))',
         })}
-        FROM {{student}} s LEFT JOIN delta x ON x.student_id = s.student_id
+        FROM {{student}} s LEFT JOIN {{balances}} x ON x.student_id = s.student_id
         LEFT JOIN moved m ON m.student_id = s.student_id LEFT JOIN renamed n ON n.student_id = s.student_id""",
-                    extra=frames)
+                    extra={**frames, "balances": balances_after(t, frames)})
     registration = query(t, """
         WITH gone AS (SELECT r.student_id, r.course_id, r.semester FROM {withdraw} w JOIN {req} r ON r.seq = w.seq
                       WHERE w.accepted

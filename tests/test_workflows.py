@@ -195,3 +195,36 @@ def test_whole_queue_applies_every_kind_once(spark):
     assert history == [(10000, 101, "UPDATE", D("20.00")), (10001, 100, "DELETE", D("10.00")),
                        (10002, 100, "UPDATE", D("10.00"))]
     assert [r.seq for r in change.appends["rejected_requests"].collect()] == [12]
+
+
+def balance_written(spark, requests, balance):
+    """Student 1's balance after the whole queue, with that balance before it."""
+    student = [(1, "Ann", "Lee", "F", None, None, "AB", None, TS(1990, 1, 1), balance)]
+    courses = [("DATA101", "Data", 45, None, D("300.00")), ("MATH300", "Math", 30, None, D("1164.51"))]
+    taken = [(1, "MATH300", s, None, "N", 1) for s in ("2023S", "2024S")]
+    t = tables(spark, requests, student=student, course=courses, registration=taken)
+    return W.student_request_changes(t).tables["student"].first().balance_owing
+
+
+def register(seq, semester="2025S"):
+    return request(seq, "REGISTER", student_id=1, course_id="DATA101", semester=semester)
+
+
+def withdraw(seq, semester="2024S"):
+    return request(seq, "WITHDRAW", student_id=1, course_id="MATH300", semester=semester)
+
+
+def test_balances_follow_the_order_of_the_requests(spark):
+    pay = request(4, "PAY", student_id=1, amount=D("50.00"), payment_type_id=1)
+    assert balance_written(spark, [withdraw(1), register(2)], D("100.00")) == D("300.00")
+    assert balance_written(spark, [register(1), withdraw(2)], D("100.00")) == D("0.00")
+    assert balance_written(spark, [withdraw(1), register(2)], None) == D("300.00")
+    assert balance_written(spark, [register(1), register(2, "2025J"), withdraw(3)], None) == D("0.00")
+    assert balance_written(spark, [register(1), pay], None) is None
+    assert balance_written(spark, [withdraw(1), register(2), withdraw(3, "2023S"), pay, register(5, "2025J")], D("100.00")) == D("250.00") + D("50.00")
+
+
+def test_payments_without_a_student_are_rejected_together(spark):
+    reqs = [request(i, "PAY", amount=D("5.00"), payment_type_id=1) for i in range(1, 40)]
+    report = W.post_payments(tables(spark, reqs)).report
+    assert {(r.accepted, r.reason) for r in report.collect()} == {(False, "missing_parameter")} and report.count() == 39
