@@ -13,10 +13,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from registrar.session import materialize
 
@@ -40,6 +41,16 @@ def rows_at_extreme(df: DataFrame, value: str, how: str = "max", within: str | S
     return df.join(extreme, on=[*keys, value], how="inner")
 
 
+def with_missing_columns(rows: DataFrame, schema: T.StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """``rows`` with exactly the columns of ``schema``: those they lack hold their declared default, or null.
+
+    A default fills absent columns only; a null in a column that is there stays null.
+    """
+    declared = defaults or {}
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(declared.get(f.name))).cast(f.dataType).alias(f.name)
+                         for f in schema])
+
+
 def counts_with_zero(parent: DataFrame, child: DataFrame, key: str | Sequence[str], name: str,
                      distinct: str | None = None) -> DataFrame:
     """Parent rows with the number of matching child rows (or distinct values), 0 when none."""

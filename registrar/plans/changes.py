@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from registrar.school import changes as C
+from registrar.school import enrolment as E
 from registrar.school import rules as X
 from registrar.school import workflows as W
 from registrar.school.load import loaded_tables
-from registrar.sources.tables import read_table
+from registrar.sources.tables import read_table, read_tables
 
 
 def _t(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -19,6 +20,10 @@ def _with_requests(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {**loaded_tables(spark, path), "student_requests": read_table(spark, path, "student_requests")}
 
 
+def _with_forms(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    return {**loaded_tables(spark, path), **read_tables(spark, path, ("new_courses", "enrolment_forms"))}
+
+
 def reprice_courses(spark: SparkSession, path: str) -> DataFrame:
     return C.reprice_courses(_t(spark, path)).report
 
@@ -163,3 +168,19 @@ def rule_audit_balance(spark: SparkSession, path: str) -> DataFrame:
 
 def rule_reject_batch(spark: SparkSession, path: str) -> DataFrame:
     return X.reject_batch(_with_requests(spark, path)).report
+
+
+def add_courses(spark: SparkSession, path: str) -> DataFrame:
+    return E.add_courses(_with_forms(spark, path)).report
+
+
+def admit_new_students(spark: SparkSession, path: str) -> DataFrame:
+    return E.admit_new_students(read_tables(spark, path, ("student", "enrolment_forms"))).report
+
+
+def enrol_by_course_name(spark: SparkSession, path: str) -> DataFrame:
+    return E.enrol_by_course_name(_with_forms(spark, path), read_table(spark, path, "student")).report
+
+
+def registration_add_column(spark: SparkSession, path: str) -> DataFrame:
+    return C.add_grade_letter(_t(spark, path)).report

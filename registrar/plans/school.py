@@ -293,3 +293,7 @@ def student_name_forms(spark: SparkSession, path: str) -> DataFrame:
 
 def daily_payments(spark: SparkSession, path: str) -> DataFrame:
     return R.daily_payments(_t(spark, path))
+
+
+def student_transcripts(spark: SparkSession, path: str) -> DataFrame:
+    return R.student_transcripts(_t(spark, path))

@@ -27,3 +27,10 @@ def stream_registration_gate(spark: SparkSession, path: str) -> DataFrame:
     accepted = spark.read.parquet(os.path.join(sink, "accepted"))
     rejected = spark.read.parquet(os.path.join(sink, "rejected"))
     return accepted.unionByName(rejected).select("seq", "student_id", "accepted", "reason")
+
+
+def stream_current_balances(spark: SparkSession, path: str) -> DataFrame:
+    run = jobs.run_folder(spark, "current-balances")
+    table = os.path.join(run, "balances")
+    jobs.start_current_balances(spark, path, table, os.path.join(run, "checkpoint")).awaitTermination()
+    return jobs.read_current_balances(spark, table)

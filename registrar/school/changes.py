@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from registrar.functions.dates import AS_OF
 from registrar.operators.changes import TableChange
-from registrar.operators.relational import dense_rank_ids
+from registrar.operators.relational import dense_rank_ids, with_missing_columns
 from registrar.operators.sql import decimal_arg, query, require
 from registrar.school import reports
 from registrar.sources import schemas
@@ -129,6 +129,16 @@ def null_balances(student: DataFrame) -> DataFrame:
     return query({"student": student}, "SELECT student_id FROM {student} WHERE balance_owing IS NULL")
 
 
+def add_grade_letter(t: Tables) -> TableChange:
+    """Registrations under the schema with a grade letter, which no existing row has.
+
+    The new table also takes files with the letter filled and files written
+    under the old schema: read with the new one, a column that a file lacks is null.
+    """
+    migrated = with_missing_columns(t["registration"], schemas.GRADED_REGISTRATION)
+    return TableChange(migrated, {"registration": migrated})
+
+
 def registration_dedupe(raw_registration: DataFrame) -> DataFrame:
     """One registration per student, course and semester from the raw rows.
 

@@ -129,10 +129,9 @@ _LOADED: dict[tuple, dict[str, DataFrame]] = {}
 
 def table_versions(spark: SparkSession, path: str) -> tuple:
     """Time of change, bytes and files of every raw table, asked of the file system that holds it."""
-    sc, versions = spark.sparkContext, []
+    versions = []
     for name in SCHOOL_RULES:
-        table = sc._jvm.org.apache.hadoop.fs.Path(io.table_path(path, name))
-        files = table.getFileSystem(sc._jsc.hadoopConfiguration())
+        files, table = io.file_system(spark, io.table_path(path, name))
         held = files.getContentSummary(table)
         versions.append((files.getFileStatus(table).getModificationTime(), held.getLength(), held.getFileCount()))
     return tuple(versions)

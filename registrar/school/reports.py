@@ -621,3 +621,23 @@ def daily_payments(t: Tables) -> DataFrame:
                date_format(d.day, 'EEEE') AS weekday_name, dayofyear(d.day) AS day_of_year,
                coalesce(p.payments, 0) AS payments, CAST(coalesce(p.total, 0) AS DECIMAL(16,2)) AS total_amount
         FROM days d LEFT JOIN paid p ON p.day = d.day""")
+
+
+def student_transcripts(t: Tables) -> DataFrame:
+    """Every registration with its status and final mark, and the student's completed hours and mean mark to date.
+
+    A withdrawn course ('W') shows no mark; a marked one is complete ('C'), any
+    other is under way ('E').  The totals cover the completed courses of this and
+    all earlier semesters, so courses of one semester share them, and a course
+    completed twice counts twice.
+    """
+    return query(t, """
+        WITH r AS (SELECT g.student_id, g.semester, g.course_id, c.course_name, c.course_hours, g.mark,
+                          CASE WHEN g.withdraw_yn = 'Y' THEN 'W' WHEN g.mark IS NOT NULL THEN 'C' ELSE 'E' END AS status
+                   FROM {registration} g JOIN {course} c ON c.course_id = g.course_id),
+             m AS (SELECT *, CASE WHEN status = 'C' THEN mark END AS final_mark,
+                          CASE WHEN status = 'C' THEN course_hours END AS hours FROM r)
+        SELECT student_id, semester, course_id, course_name, status, final_mark,
+               CAST(coalesce(sum(hours) OVER so_far, 0) AS BIGINT) AS hours_to_date,
+               CAST(sum(final_mark) OVER so_far AS DOUBLE) / nullif(count(final_mark) OVER so_far, 0) AS mean_to_date
+        FROM m WINDOW so_far AS (PARTITION BY student_id ORDER BY semester RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")

@@ -70,6 +70,23 @@ ORDER_FORMS = struct(
     ("email", STR), ("order_date", STR), ("subtotal", dec(19, 4)), ("gst", dec(19, 4)),
     ("items", T.ArrayType(ORDER_ITEM, True)),
 )
+NEW_COURSES = struct(
+    ("entry_id", LONG), ("course_id", STR), ("course_name", STR), ("course_hours", SHORT), ("course_cost", dec(6, 2)),
+)
+ENROLMENT_FORMS = struct(
+    ("form_id", LONG), ("student_id", LONG), ("first_name", STR), ("last_name", STR), ("gender", STR),
+    ("street_address", STR), ("birthdate", TS), ("course_name", STR), ("semester", STR),
+)
+
+# Registrations since grades have letters; files written before lack the last column.
+GRADED_REGISTRATION = struct(*[(f.name, f.dataType) for f in REGISTRATION], ("grade_letter", STR))
+
+# Values of columns that new rows leave out.  A column without one stays null.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "course": {"max_students": 0},
+    "student": {"province": "AB", "balance_owing": "0.00"},
+    "registration": {"withdraw_yn": "N"},
+}
 
 # History, archive and queue tables written by the bulk jobs.
 PAYMENT_HISTORY = struct(
@@ -84,6 +101,7 @@ BALANCE_AUDIT = struct(
     ("change_id", LONG), ("student_id", LONG), ("changed_at", TS), ("old_balance", dec(7, 2)),
     ("new_balance", dec(7, 2)),
 )
+CURRENT_BALANCES = struct(("student_id", LONG), ("change_id", LONG), ("changed_at", TS), ("balance", dec(7, 2)))
 WAIT_LIST = struct(
     ("log_id", LONG), ("seq", LONG), ("student_id", LONG), ("course_id", STR), ("semester", STR),
     ("added_on", TS),
@@ -108,4 +126,6 @@ ALL_TABLES: dict[str, T.StructType] = {
     "student_requests": STUDENT_REQUESTS,
     "balance_changes": BALANCE_CHANGES,
     "order_forms": ORDER_FORMS,
+    "new_courses": NEW_COURSES,
+    "enrolment_forms": ENROLMENT_FORMS,
 }

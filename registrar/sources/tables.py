@@ -24,6 +24,13 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, local or not, and the path as it takes it."""
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(sc._jsc.hadoopConfiguration()), place
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one table with its declared schema."""
     schema = schema or schemas.ALL_TABLES[name]
@@ -49,7 +56,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
-    if os.path.isfile(path):
+    files, place = file_system(spark, path)
+    if files.getFileStatus(place).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
