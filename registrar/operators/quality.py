@@ -11,8 +11,8 @@ on null, as a CHECK constraint does.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 ROW_KINDS = ("required", "length", "domain", "pattern", "row")
 
@@ -58,6 +58,20 @@ class TableRules:
     def key_has_null(self) -> str:
         return " OR ".join(f"{k} IS NULL" for k in self.key)
 
+    def only(self, kept: Callable[[str], bool]) -> TableRules:
+        """The same table with just the rules whose names ``kept`` accepts (the primary key stays declared)."""
+        return replace(
+            self, required=tuple(c for c in self.required if kept(f"not_null:{c}")),
+            lengths={c: n for c, n in self.lengths.items() if kept(f"length:{c}")},
+            domains={c: p for c, p in self.domains.items() if kept(f"domain:{c}")},
+            patterns={c: m for c, m in self.patterns.items() if kept(f"pattern:{c}")},
+            row_rules={n: p for n, p in self.row_rules.items() if kept(n)},
+            foreign_keys=tuple(fk for fk in self.foreign_keys if kept(f"foreign_key:{fk.column}")))
+
+    def rule_names(self) -> set[str]:
+        """Names of all rules, as reported with their violations."""
+        return {n for n, _ in self.row_checks(ROW_KINDS)} | {f"foreign_key:{fk.column}" for fk in self.foreign_keys} | {"primary_key"}
+
     def row_checks(self, kinds: Sequence[str]) -> list[tuple[str, str]]:
         """(rule name, SQL predicate true for an offending row) for the given kinds."""
         checks: list[tuple[str, str]] = []

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrar.school import changes as C
 from registrar.school import enrolment as E
+from registrar.school import load as L
 from registrar.school import rules as X
 from registrar.school import workflows as W
 from registrar.school.load import loaded_tables
-from registrar.sources.tables import read_table, read_tables
+from registrar.sources.tables import read_school, read_table, read_tables
 
 
 def _t(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -184,3 +185,15 @@ def enrol_by_course_name(spark: SparkSession, path: str) -> DataFrame:
 
 def registration_add_column(spark: SparkSession, path: str) -> DataFrame:
     return C.add_grade_letter(_t(spark, path)).report
+
+
+def close_school_years(spark: SparkSession, path: str) -> DataFrame:
+    return C.close_school_years(_t(spark, path)).report
+
+
+def delete_records(spark: SparkSession, path: str) -> DataFrame:
+    return C.delete_records(_t(spark, path)).report
+
+
+def load_registrations_unchecked(spark: SparkSession, path: str) -> DataFrame:
+    return L.load_registrations_unchecked(read_school(spark, path), _t(spark, path)).report

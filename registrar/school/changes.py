@@ -22,10 +22,13 @@ from registrar.operators.changes import TableChange
 from registrar.operators.relational import dense_rank_ids, with_missing_columns
 from registrar.operators.sql import decimal_arg, query, require
 from registrar.school import reports
+from registrar.school.constraints import SCHOOL_RULES
 from registrar.sources import schemas
 
 Tables = Mapping[str, DataFrame]
 
+REGISTRATION_KEY = SCHOOL_RULES["registration"].key
+
 
 def reprice_courses(t: Tables, prefix: str = "", percent: Decimal | float = 10) -> TableChange:
     """Raise the cost of courses whose id starts with ``prefix`` by ``percent``, rounded half up to cents.
@@ -170,32 +173,133 @@ def registration_change_images(before: DataFrame, after: DataFrame) -> DataFrame
         SELECT *, 'deleted' AS image FROM (SELECT * FROM {before} EXCEPT ALL SELECT * FROM {after})""")
 
 
-def archive_grades(t: Tables, year: str = "2019") -> TableChange:
-    """Move one year's registrations to the grade archive (partitioned by year)."""
+def _not_archived(rows: DataFrame, archive: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """Rows whose key the archive doesn't hold yet, so that a batch archived again adds nothing."""
+    return rows if archive is None else rows.join(archive.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
+
+
+def archive_grades(t: Tables, year: str = "2019", archive: DataFrame | None = None) -> TableChange:
+    """Move one year's registrations to the grade archive (partitioned by year).
+
+    ``archive`` holds what earlier runs archived; rows that it has already leave
+    the live table without being archived twice.
+    """
     require(year is not None and len(str(year)) == 4 and str(year).isdigit(), "year must be four digits")
     args = {"year": str(year)}
     moved = query(t, "SELECT * FROM {registration} WHERE startswith(semester, :year)", args)
     kept = query(t, "SELECT * FROM {registration} WHERE NOT coalesce(startswith(semester, :year), false)", args)
-    archive = moved.withColumn("year", F.lit(str(year)))
-    return TableChange(moved, {"registration": kept}, {"grade_archive": archive}, {"grade_archive": ("year",)})
+    added = _not_archived(moved, archive, REGISTRATION_KEY).withColumn("year", F.lit(str(year)))
+    return TableChange(moved, {"registration": kept}, {"grade_archive": added}, {"grade_archive": ("year",)})
 
 
-def archive_payments(t: Tables) -> TableChange:
-    """Move every payment to the archive with the student's names and the payment method.
+def _payment_archive_rows(t: Tables, payments: DataFrame, archive: DataFrame | None, order_by: str = "payment_id") -> DataFrame:
+    """Archive rows of the payments not archived yet, with the student's names and the payment method.
 
-    ``archive_id`` ranks payments by id from 1 with a distributed dense rank; the
-    payment table becomes empty.
+    ``archive_id`` continues after the largest one in the archive, in ``order_by`` order, with a distributed dense rank.
     """
-    joined = query(t, """
-        SELECT p.payment_id, p.student_id, s.first_name, s.last_name, pt.payment_type_description AS payment_method,
-               p.amount, p.payment_date
-        FROM {payment} p JOIN {student} s ON s.student_id = p.student_id
+    joined = query({**t, "moved": _not_archived(payments, archive, ["payment_id"])}, """
+        SELECT p.*, s.first_name, s.last_name, pt.payment_type_description AS payment_method
+        FROM {moved} p JOIN {student} s ON s.student_id = p.student_id
         JOIN {payment_type} pt ON pt.payment_type_id = p.payment_type_id""")
-    ranked = dense_rank_ids(joined, "payment_id", start=1, name="archive_id")
-    archive = ranked.select("archive_id", "student_id", "first_name", "last_name", "payment_method", "amount",
-                            "payment_date")
+    last = 0 if archive is None else query({"a": archive}, "SELECT coalesce(max(archive_id), 0) AS last FROM {a}").first().last
+    return dense_rank_ids(joined, order_by, start=last + 1, name="archive_id")
+
+
+def archive_payments(t: Tables, archive: DataFrame | None = None) -> TableChange:
+    """Move every payment to the archive with the student's names and the payment method.
+
+    The payment table becomes empty.  ``archive`` holds what earlier runs
+    archived; a payment that it has already is not archived twice.
+    """
+    added = _payment_archive_rows(t, t["payment"], archive).select(schemas.PAYMENT_ARCHIVE.fieldNames())
     empty = query(t, "SELECT * FROM {payment} WHERE false")
-    return TableChange(archive, {"payment": empty}, {"payment_archive": archive})
+    return TableChange(added.drop("payment_id"), {"payment": empty}, {"payment_archive": added})
+
+
+SCHOOL_YEARS = (*range(2015, 2026), 2020)
+
+
+def close_school_years(t: Tables, years: Sequence[int] = SCHOOL_YEARS, grade_archive: DataFrame | None = None,
+                       payment_archive: DataFrame | None = None) -> TableChange:
+    """Close years one after another: move their registrations and payments to archives that may hold earlier years.
+
+    All years are closed in one pass: a row leaves at the first place of its
+    year in the list, so closing a year again moves nothing.  Rows that an
+    archive has already, as after a close that stopped before the live tables
+    were replaced, are not archived twice.  The report has one row per place in
+    the list with the rows archived there, and the rows then archived and left.
+    """
+    require(all(y is not None for y in years), "years must not be null")
+    spark = t["registration"].sparkSession
+    places = spark.createDataFrame([(i, int(y)) for i, y in enumerate(years, start=1)], "position int, year int")
+    closing = places.groupBy("year").agg(F.min("position").alias("position"))
+    frames = {**t, "closing": closing}
+    grades = query(frames, """
+        SELECT g.*, CAST(c.year AS STRING) AS year, c.position FROM {registration} g JOIN {closing} c ON left(g.semester, 4) = CAST(c.year AS STRING)""")
+    paid = query(frames, """
+        SELECT p.*, struct(c.position, p.payment_id) AS place FROM {payment} p JOIN {closing} c ON year(p.payment_date) = c.year""")
+    new_grades = _not_archived(grades, grade_archive, REGISTRATION_KEY)
+    new_paid = _payment_archive_rows(t, paid, payment_archive, "place")
+
+    def count(rows: DataFrame | None) -> int:
+        return 0 if rows is None else rows.count()
+
+    before = {"grades": count(t["registration"]), "payments": count(t["payment"]),
+              "old_grades": count(grade_archive), "old_payments": count(payment_archive)}
+    report = query({"places": places, "g": grades, "ng": new_grades, "p": paid, "np": new_paid}, """
+        WITH c AS (SELECT position, count(*) AS gone, 0 AS added, 0 AS paid, 0 AS kept FROM {g} GROUP BY position
+                   UNION ALL SELECT position, 0, count(*), 0, 0 FROM {ng} GROUP BY position
+                   UNION ALL SELECT place.position, 0, 0, count(*), 0 FROM {p} GROUP BY place.position
+                   UNION ALL SELECT place.position, 0, 0, 0, count(*) FROM {np} GROUP BY place.position),
+             s AS (SELECT l.position, l.year, coalesce(sum(gone), 0) AS gone, coalesce(sum(added), 0) AS added,
+                          coalesce(sum(paid), 0) AS paid, coalesce(sum(kept), 0) AS kept
+                   FROM {places} l LEFT JOIN c ON c.position = l.position GROUP BY l.position, l.year)
+        SELECT position, year, added AS grades_moved, kept AS payments_moved,
+               :old_grades + sum(added) OVER w AS grades_archived, :old_payments + sum(kept) OVER w AS payments_archived,
+               :grades - sum(gone) OVER w AS grades_left, :payments - sum(paid) OVER w AS payments_left
+        FROM s WINDOW w AS (ORDER BY position)""", before)
+    live = {
+        "registration": query(frames, "SELECT g.* FROM {registration} g LEFT ANTI JOIN {closing} c ON left(g.semester, 4) = CAST(c.year AS STRING)"),
+        "payment": query(frames, "SELECT p.* FROM {payment} p LEFT ANTI JOIN {closing} c ON year(p.payment_date) = c.year")}
+    return TableChange(report, live, {"grade_archive": new_grades.drop("position"),
+                                      "payment_archive": new_paid.select(schemas.PAYMENT_ARCHIVE.fieldNames())}, {"grade_archive": ("year",)})
+
+
+PARENT_TABLES = ("staff_position", "payment_type", "club", "staff", "course", "student")
+
+
+def delete_records(t: Tables, records: Sequence[tuple[str, str]] | None = None) -> TableChange:
+    """Delete records, given as (table, key text), but refuse those that other rows refer to.
+
+    Without ``records`` every row of the six parent tables is offered.  All are
+    judged on the tables before the batch, so a record stays even if all rows
+    that refer to it are deleted with it.  The report counts those rows
+    (``children``) and says 'deleted', 'refused' or 'unknown'.
+    """
+    spark = t["student"].sparkSession
+    known = " UNION ALL ".join(f"SELECT '{n}' AS table_name, {SCHOOL_RULES[n].row_key()} AS row_key FROM {{{n}}}" for n in PARENT_TABLES)
+    references = [(fk.parent, child, fk.column) for child, spec in SCHOOL_RULES.items() for fk in spec.foreign_keys]
+    children = " UNION ALL ".join(
+        f"SELECT '{parent}' AS table_name, CAST({column} AS STRING) AS row_key, count(*) AS n FROM {{{child}}} "
+        f"WHERE {column} IS NOT NULL GROUP BY {column}" for parent, child, column in references)
+    known = query(t, known)
+    offered = known
+    if records is not None:
+        require(all(n in PARENT_TABLES and k is not None for n, k in records), f"records name a table of {PARENT_TABLES} and a key")
+        keys = [(n, k.strip(" ").upper() if SCHOOL_RULES[n].key[0] in SCHOOL_RULES[n].codes else k) for n, k in records]
+        offered = spark.createDataFrame(keys, "table_name string, row_key string")
+    report = query({"offered": offered, "known": known, "children": query(t, children)}, """
+        WITH c AS (SELECT table_name, row_key, sum(n) AS children FROM {children} GROUP BY table_name, row_key),
+             o AS (SELECT DISTINCT table_name, row_key FROM {offered})
+        SELECT o.table_name, o.row_key,
+               CASE WHEN k.row_key IS NULL THEN 'unknown' WHEN c.children > 0 THEN 'refused' ELSE 'deleted' END AS outcome,
+               coalesce(c.children, 0) AS children
+        FROM o LEFT JOIN (SELECT DISTINCT table_name, row_key FROM {known}) k ON k.table_name = o.table_name AND k.row_key = o.row_key
+        LEFT JOIN c ON c.table_name = o.table_name AND c.row_key = o.row_key""")
+    left = {n: query({n: t[n], "r": report}, f"""
+        SELECT d.* FROM {{{n}}} d LEFT ANTI JOIN (SELECT row_key FROM {{r}} WHERE table_name = '{n}' AND outcome = 'deleted') r
+        ON r.row_key = {SCHOOL_RULES[n].row_key('d')}""") for n in PARENT_TABLES}
+    return TableChange(report, left, {"refused_records": report.where("outcome = 'refused'")})
 
 
 def assign_payment_ids(requests: DataFrame, payment: DataFrame) -> DataFrame:

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from registrar.functions.dates import AS_OF
-from registrar.operators.sql import run_sql
+from registrar.operators.changes import TableChange
+from registrar.operators.quality import TableRules
+from registrar.operators.sql import require, run_sql
 from registrar.school.constraints import CODE_COLUMNS, SCHOOL_RULES
-from registrar.school.validation import validate_school_records
+from registrar.school.validation import judge_table, validate_school_records
 from registrar.session import materialize, materialize_table
 from registrar.sources import tables as io
 
@@ -36,8 +38,8 @@ class LoadResult:
     summary: DataFrame
 
 
-def _loaded_sql(name: str, columns: list[str]) -> str:
-    spec = SCHOOL_RULES[name]
+def _loaded_sql(name: str, columns: list[str], spec: TableRules | None = None) -> str:
+    spec = spec or SCHOOL_RULES[name]
     select = ", ".join(f"upper(trim(d.{c})) AS {c}" if c in CODE_COLUMNS else f"d.{c}" for c in columns)
     joins, conds = [], []
     for i, fk in enumerate(spec.foreign_keys):
@@ -124,6 +126,33 @@ def run_load_school_records(spark: SparkSession, source: str, target: str, as_of
     return spark.read.parquet(written["load_summary"])
 
 
+REFERENCE_RULES = ("foreign_key:student_id", "foreign_key:course_id", "foreign_key:staff_id")
+
+
+def load_registrations_unchecked(raw: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame],
+                                 rules_off: Sequence[str] = REFERENCE_RULES, as_of: dt.datetime = AS_OF) -> TableChange:
+    """Load registrations without judging the rules in ``rules_off``, then report which stored rows break them.
+
+    A raw registration is stored when it breaks no other rule and its other
+    references have a loaded parent; the rest is quarantined with the rules it
+    broke.  Only then are the rules that were off judged, over the stored rows
+    and the ``loaded`` parents.  Without the reported rows the stored table is
+    the one that a full load gives.
+    """
+    name, off = "registration", set(rules_off)
+    unknown = off - SCHOOL_RULES[name].rule_names()
+    require(not unknown, f"no such rules on registration: {sorted(unknown)}")
+    on = SCHOOL_RULES[name].only(lambda rule: rule not in off)
+    violations = materialize(judge_table(raw, on, "primary_key" not in off, as_of))
+    parents = {f"loaded_{fk.parent}": loaded[fk.parent] for fk in on.foreign_keys}
+    spark = raw[name].sparkSession
+    stored = materialize_table(run_sql(spark, _loaded_sql(name, raw[name].columns, on),
+                                       {"raw": raw[name], "violations": violations, **parents}), "unchecked-registration")
+    quarantine = run_sql(spark, _quarantine_sql(name), {"raw": raw[name], "loaded": stored, "violations": violations})
+    let_through = judge_table({**loaded, name: stored}, SCHOOL_RULES[name].only(lambda rule: rule in off), "primary_key" in off, as_of)
+    return TableChange(let_through, {name: stored}, {"quarantine_registration": quarantine})
+
+
 _LOADED: dict[tuple, dict[str, DataFrame]] = {}
 
 

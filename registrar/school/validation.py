@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from registrar.functions.dates import AS_OF
 from registrar.operators.quality import (
     ROW_KINDS,
+    TableRules,
     foreign_key_sql,
     primary_key_sql,
     row_and_reference_sql,
@@ -94,6 +95,14 @@ def validate_school_records(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFram
     return _run(raw, parts, as_of)
 
 
+def judge_table(tables: Tables, spec: TableRules, with_key: bool, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Violations of the rules in ``spec`` by its table's rows, references judged against the given parents."""
+    parts = [row_and_reference_sql(spec, SCHOOL_RULES, ROW_KINDS), primary_key_sql(spec) if with_key else None]
+    if not any(parts):
+        parts = ["SELECT '' AS table_name, '' AS rule, '' AS row_key WHERE false"]
+    return _run(tables, parts, as_of)
+
+
 _SEMESTER = "^[1-9][0-9][0-9][0-9][A-Z]$"
 
 

@@ -95,7 +95,7 @@ PAYMENT_HISTORY = struct(
 )
 PAYMENT_ARCHIVE = struct(
     ("archive_id", LONG), ("student_id", LONG), ("first_name", STR), ("last_name", STR),
-    ("payment_method", STR), ("amount", dec(6, 2)), ("payment_date", TS),
+    ("payment_method", STR), ("amount", dec(6, 2)), ("payment_date", TS), ("payment_id", LONG),
 )
 BALANCE_AUDIT = struct(
     ("change_id", LONG), ("student_id", LONG), ("changed_at", TS), ("old_balance", dec(7, 2)),
