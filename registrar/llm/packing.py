@@ -21,14 +21,14 @@ CLASSES = 128
 STRETCH = 1 << 14
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, order: str | None = None) -> DataFrame:
     """Cut every document's ids into pieces of ``length``, the last one shorter.
 
     Columns: doc_id, start, length, ids_crc32 (of the piece's ids as
-    little-endian unsigned 32-bit integers), doc_tokens, and place if ``docs``
-    has it.  Each document ends with ``end_id``; a null text is an empty one.
+    little-endian unsigned 32-bit integers), doc_tokens, and place, the value of
+    column ``order``, if one is given.  Each document ends with ``end_id``; a null text is an empty one.
     """
-    placed = ["place"] if "place" in docs.columns else []
+    placed = ["place"] if order else []
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *placed]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: i
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *place))
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * len(names), names)
 
-    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text", *placed)
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *[F.col(order).cast("long").alias(name) for name in placed])
     return rows.mapInArrow(cut, ", ".join(f"{name} long" for name in names))
 
 
@@ -191,14 +191,14 @@ def pack_in_order(pieces: DataFrame, length: int = 2048) -> DataFrame:
         *names, (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, order: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens with little padding.
 
     One row per piece: doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset.  Every id lies in exactly one piece.  Null and empty
     texts are packed as their end id; repeated rows and rows without an id are
-    packed like any other; an empty table gives no rows.  If ``docs`` has a
-    whole number ``place``, the sequences follow it.
+    packed like any other; an empty table gives no rows.  If ``order`` names a
+    column of whole numbers, the sequences follow it; other columns are left out.
     """
-    pack = pack_in_order if "place" in docs.columns else pack_pieces
-    return pack(materialize(cut_documents(docs, tokenizer, length, end_id)), length)
+    pack = pack_in_order if order else pack_pieces
+    return pack(materialize(cut_documents(docs, tokenizer, length, end_id, order)), length)

@@ -30,13 +30,17 @@ class WordMemo(dict):
         return value
 
 
+class JoinedSpace(ValueError):
+    """A word starts with white space, so the text cannot be encoded word by word."""
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file into little-endian unsigned 32-bit ids.
 
-    For tokenizers that never join characters across the start of a space: then
-    the ids of a text are those of its words, each with the space before it.
-    A run of spaces is one unit for such tokenizers, so texts with one are
-    encoded whole.  The names of special tokens are ordinary text.
+    For tokenizers that never join characters across the start of a space that
+    follows a word: then the ids of a text are those of its words, each with the
+    space before it.  White space after a space can be joined with it, so texts
+    with such a run are encoded whole.  Names of special tokens become those tokens.
     """
 
     def __init__(self, path: str):
@@ -44,20 +48,25 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.spaced = WordMemo(lambda word: self.encode_whole(" " + word))
+        self.spaced = WordMemo(self.encode_spaced)
 
     def encode_whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def encode_spaced(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise JoinedSpace
+        return self.encode_whole(" " + word)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as bytes, four for each id; none for a null text."""
         if not text:
             return b""
-        if "  " in text:
-            return self.encode_whole(text)
         first, *words = text.split(" ")
-        return self.encode_whole(first) + b"".join(map(self.spaced.__getitem__, words))
+        try:
+            return self.encode_whole(first) + b"".join(map(self.spaced.__getitem__, words))
+        except JoinedSpace:
+            return self.encode_whole(text)
 
 
 @lru_cache(maxsize=2)

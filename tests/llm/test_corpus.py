@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from registrar.llm import (exact_duplicates, fingerprints, mixing, near_duplicates, packing, repeated_passages, shards,
-                           token_counts, token_files, toxicity)
+                           token_counts, token_files, tokens, toxicity)
 from registrar.llm.shingles import shingle
 from registrar.llm.tokens import tokenizer_file
 from registrar.session import ensure_checkpoint_dir, materialize_table
@@ -51,6 +51,15 @@ def test_token_files_round_trip(spark, docs):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_plain_call(name):
+    """Texts with special names and runs of different white space."""
+    tokenizer, encoder, r = Tokenizer.from_file(tokenizer_file(name)), tokens.TextEncoder(tokenizer_file(name)), random.Random(2)
+    parts = ["a", "b'll", "7x", " ", " ", " ", "\u00a0", "\n", "\t", "é", "<|endoftext|>", "<|startoftext|>", "漢"]
+    for text in ["a <|endoftext|> b", "b \u00a0 \u00a0", *("".join(r.choices(parts, k=r.randint(0, 12))) for _ in range(3000))]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_counts_are_greedy():
     pieces = [bytes([b]) for b in b"abcd"] + [b"ab", b"abcd", b"bcd", b"cda"]
     counter, r = token_counts.PieceCounter(pieces), random.Random(1)
@@ -124,10 +133,10 @@ def test_sequences_follow_the_mix(spark, monkeypatch):
     """The rare source has the last ids and the longest texts, yet the first quarter of the sequences has its share."""
     monkeypatch.setattr(packing, "STRETCH", 200)
     rows = [(i, words(i, 40 + i % 50 + 60 * (i >= 1200)), "rare" if i >= 1200 else "common") for i in range(1600)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    docs = materialize_table(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3), "unmixed")
     mixed = materialize_table(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
-    order = [r.doc_id for r in corpus_pipeline.written_order(mixed).orderBy("place").collect()]
-    assert order == [r.doc_id for r in mixing.mix_sources(docs).orderBy("position").collect()]
+    order = [r.doc_id for r in mixed.orderBy(corpus_pipeline.written_place()).collect()]
+    assert sorted(order) == list(range(1600)) and order != sorted(order)
     pieces = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
     assert sorted({p.doc_id for p in pieces}) == list(range(1600))
     place, last = {doc_id: at for at, doc_id in enumerate(order)}, max(p.sequence_id for p in pieces)
@@ -221,3 +230,15 @@ def test_empty_tables(docs):
                 repeated_passages.remove_repeated_passages, exact_duplicates.find_exact_duplicates):
         assert job(none).count() == 0
     assert packing.pack_documents(none, tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_pipeline_with_repeated_ids_and_clashing_columns(spark, tmp_path):
+    texts = [words(i, 60) + (" vile cruel" if i % 4 == 0 else "") for i in range(80)]
+    rows = [(i, t, f"s{i % 2}") for i, t in enumerate(texts)] + [(201, texts[1], "s1"), (202, texts[1] + " end", "s0"), (3, words(900, 50), "s0"), (None, words(901, 50), None), (None, texts[5], None)]
+    docs = spark.createDataFrame([(*r, 7, "x", 0.9, "y") for r in rows], "doc_id long, text string, source string, place long, _known string, toxic_probability double, row string")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(80)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [p.doc_id for p in corpus_pipeline.run(spark, str(tmp_path)).collect() if p.start == 0]
+    clean = {i for i in range(80) if i % 4}
+    assert kept.count(3) == 2 and sum(i in (1, 201, 202) for i in kept) == 1
+    assert len(kept) == len(clean) + 2 and clean - {1, 5} <= set(kept) and None in kept
