@@ -7,7 +7,9 @@ last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm import exact_duplicates, jobs, mixing, near_duplicates, packing, toxicity
@@ -15,44 +17,52 @@ from registrar.llm.tokens import tokenizer_file
 from registrar.session import materialize_table
 
 
-def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``; rows with the same id and text are one document."""
-    kept = ids.select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+def written_place() -> Column:
+    """A number for each row that Spark wrote, growing in the order of writing: by partition, file of the partition and row."""
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    return F.shiftleft(number(r"^part-(\d+)"), 43) + F.shiftleft(number(r"-c(\d+)"), 33) + F.col("_metadata.row_index")
+
+
+def join_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Join rows of ``docs``, as column ``row``, with ``places`` by their written place, so that each row has its own match."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), written_place().alias("place"))
+    return rows.join(places, "place", how)
+
+
+def keep_documents(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``find`` keeps; it sees each row's place as its id, so repeated and missing ids do not matter."""
+    kept = find(docs.select(written_place().alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("place"))
+    return join_places(docs, kept, "left_semi").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is less likely than not, by a chain trained on the labelled ones."""
-    chain = toxicity.train_chain(docs, jobs.category_labels(spark, folder), jobs.CATEGORIES)
-    return toxicity.score_categories(docs, chain).where("toxic_probability < 0.5").select(docs.columns)
+    chain = toxicity.train_chain(docs.select("doc_id", "text"), jobs.category_labels(spark, folder), jobs.CATEGORIES)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return toxicity.score_categories(rows, chain).where("toxic_probability < 0.5").select("row.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return keep_documents(docs, exact_duplicates.find_exact_duplicates(docs).where("kept"))
+    return keep_documents(docs, exact_duplicates.find_exact_duplicates)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return keep_documents(docs, near_duplicates.find_near_duplicates(docs).where("kept"))
+    return keep_documents(docs, near_duplicates.find_near_duplicates)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents in mixed order: the rows of the written files follow the target weights."""
-    places = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_placed_id")).agg(F.min("position").alias("_place"))
-    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_placed_id"))).orderBy("_place").select(docs.columns)
-
-
-def written_order(docs: DataFrame) -> DataFrame:
-    """Add ``place``, which grows in the order in which Spark wrote the rows: by partition, file of the partition and row."""
-    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
-    return docs.select("*", (F.shiftleft(number(r"^part-(\d+)"), 43) + F.shiftleft(number(r"-c(\d+)"), 33)
-                             + F.col("_metadata.row_index")).alias("place"))
+    mixed = mixing.mix_sources(docs.select(written_place().alias("doc_id"), "source"))
+    placed = join_places(docs, mixed.select(F.col("doc_id").alias("place"), "position"), "inner")
+    return placed.orderBy("position").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens, which follow the mixed order of the files."""
-    return packing.pack_documents(written_order(docs), tokenizer_file("word_bpe_49k.json"))
+    ordered = docs.select("doc_id", "text", written_place().alias("place"))
+    return packing.pack_documents(ordered, tokenizer_file("word_bpe_49k.json"), order="place")
 
 
 STAGES = [
