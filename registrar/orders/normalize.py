@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions.dates import parse_mixed_datetime
 from registrar.functions.text import NAME_START_MASK, ORDER_PROVINCES, PHONE_MASK, POSTAL_CODE_MASK
+from registrar.operators.changes import TableChange
 from registrar.operators.sql import decimal_arg, query, require
 from registrar.session import materialize
 from registrar.sources import tables as io
@@ -183,8 +184,10 @@ def check_order_forms(t: Tables) -> DataFrame:
 
 def add_item_to_every_order(t: Tables, item_number: str = "A1000", quantity: int = 1,
                             selling_price: Decimal | float = Decimal("19.99"),
-                            details: DataFrame | None = None, orders: DataFrame | None = None) -> DataFrame:
-    """A new detail line with the item for every order whose details lack it.
+                            details: DataFrame | None = None, orders: DataFrame | None = None) -> TableChange:
+    """Append a detail line with the item to every order whose details lack it.
+
+    The new lines leave the item's description and current price to the inventory.
 
     The line number continues after the order's largest one (1 for an order
     without lines).  Orders and details default to the normalized forms.
@@ -193,7 +196,7 @@ def add_item_to_every_order(t: Tables, item_number: str = "A1000", quantity: int
             "item_number, quantity and selling_price must not be null")
     orders = orders if orders is not None else orders_3nf(t)
     details = details if details is not None else order_details_1nf(t)
-    return query(t, """
+    lines = query(t, """
         SELECT o.order_number, CAST(coalesce(d.last_line, 0) + 1 AS INT) AS line_number,
                CAST(:item AS STRING) AS item_number, CAST(:quantity AS INT) AS quantity,
                CAST(:price AS DECIMAL(19,4)) AS selling_price,
@@ -204,8 +207,26 @@ def add_item_to_every_order(t: Tables, item_number: str = "A1000", quantity: int
                    FROM {details} GROUP BY order_number) d
         ON o.order_number = d.order_number
         WHERE coalesce(d.has_item, 0) = 0""",
-                 {"item": item_number, "quantity": int(quantity), "price": decimal_arg(selling_price)},
-                 extra={"orders": orders, "details": details})
+                  {"item": item_number, "quantity": int(quantity), "price": decimal_arg(selling_price)},
+                  extra={"orders": orders, "details": details})
+    return TableChange(lines, {"order_details": details.unionByName(lines, allowMissingColumns=True)})
+
+
+def customer_statements(t: Tables) -> TableChange:
+    """What each customer's orders of a month come to, with the address to send the statement to.
+
+    One row per customer and month with an order.  Missing tax adds nothing.
+    Orders whose date is missing or unreadable are on no statement and are
+    written to ``undated_orders``.
+    """
+    frames = {"orders": orders_3nf(t), "customers": customers_3nf(t)}
+    statements = query(frames, """
+        WITH m AS (SELECT customer_number, last_day(CAST(order_ts AS DATE)) AS statement_date, count(*) AS orders,
+                          CAST(sum(subtotal + coalesce(gst, 0)) AS DECIMAL(30,4)) AS amount_due
+                   FROM {orders} WHERE order_ts IS NOT NULL GROUP BY 1, 2)
+        SELECT m.customer_number, m.statement_date, c.first_name, c.last_name, c.email, m.orders, m.amount_due
+        FROM m JOIN {customers} c ON c.customer_number = m.customer_number""")
+    return TableChange(statements, {"customer_statements": statements}, {"undated_orders": frames["orders"].where("order_ts IS NULL")})
 
 
 def normalize_order_forms(t: Tables) -> dict[str, DataFrame]:

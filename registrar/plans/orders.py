@@ -49,7 +49,7 @@ def check_order_forms(spark: SparkSession, path: str) -> DataFrame:
 
 
 def add_item_to_every_order(spark: SparkSession, path: str) -> DataFrame:
-    return N.add_item_to_every_order(_t(spark, path))
+    return N.add_item_to_every_order(_t(spark, path)).report
 
 
 def normalize_order_forms(spark: SparkSession, path: str) -> DataFrame:
@@ -59,3 +59,7 @@ def normalize_order_forms(spark: SparkSession, path: str) -> DataFrame:
     if not N.order_forms_lossless(t, orders=tables["orders"], details=tables["order_details"]).isEmpty():
         raise RuntimeError("normalization would lose or change order forms")
     return N.normalized_counts(t, tables)
+
+
+def customer_statements(spark: SparkSession, path: str) -> DataFrame:
+    return N.customer_statements(_t(spark, path)).report

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from registrar.school import reports as R
 from registrar.school import validation as V
 from registrar.school.load import load_summary, loaded_tables
-from registrar.sources.tables import read_school
+from registrar.school.rooms import load_room_lists as rooms_of_lists
+from registrar.sources.tables import read_school, read_table
 
 
 def _t(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -297,3 +298,19 @@ def daily_payments(spark: SparkSession, path: str) -> DataFrame:
 
 def student_transcripts(spark: SparkSession, path: str) -> DataFrame:
     return R.student_transcripts(_t(spark, path))
+
+
+def month_end_balances(spark: SparkSession, path: str) -> DataFrame:
+    return R.month_end_balances(read_table(spark, path, "balance_changes"))
+
+
+def reconcile_student_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return R.reconcile_student_accounts(_t(spark, path))
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return R.cohort_retention(_t(spark, path))
+
+
+def load_room_lists(spark: SparkSession, path: str) -> DataFrame:
+    return rooms_of_lists(read_table(spark, path, "room_lists")).report

@@ -641,3 +641,46 @@ def student_transcripts(t: Tables) -> DataFrame:
                CAST(coalesce(sum(hours) OVER so_far, 0) AS BIGINT) AS hours_to_date,
                CAST(sum(final_mark) OVER so_far AS DOUBLE) / nullif(count(final_mark) OVER so_far, 0) AS mean_to_date
         FROM m WINDOW so_far AS (PARTITION BY student_id ORDER BY semester RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+
+
+def month_end_balances(balance_changes: DataFrame) -> DataFrame:
+    """What every student owed at the end of each month, from the first change of the student to the last month of the feed.
+
+    The last change of a month holds until the month before the next one with a
+    change, so only months with changes are sorted, one row each.
+    """
+    return query({"b": balance_changes}, """
+        WITH m AS (SELECT student_id, trunc(CAST(changed_at AS DATE), 'MM') AS month,
+                          max(struct(changed_at, change_id, new_balance)).new_balance AS balance
+                   FROM {b} GROUP BY 1, 2),
+             u AS (SELECT *, lead(month) OVER (PARTITION BY student_id ORDER BY month) AS next_month FROM m),
+             e AS (SELECT student_id, balance, explode(sequence(
+                            month, coalesce(add_months(next_month, -1), (SELECT max(month) FROM m)), INTERVAL 1 MONTH)) AS month FROM u)
+        SELECT student_id, last_day(month) AS month_end, balance FROM e""")
+
+
+def reconcile_student_accounts(t: Tables) -> DataFrame:
+    """Every student's account rebuilt from course costs, refunds of withdrawals and payments, against the balance on file."""
+    return query(t, """
+        WITH r AS (SELECT g.student_id, sum(c.course_cost) AS charges,
+                          sum(CASE WHEN g.withdraw_yn = 'Y' THEN floor(c.course_cost / 2, 2) ELSE 0 END) AS refunds
+                   FROM {registration} g JOIN {course} c ON c.course_id = g.course_id GROUP BY g.student_id),
+             p AS (SELECT student_id, sum(amount) AS paid FROM {payment} GROUP BY student_id),
+             a AS (SELECT s.student_id, CAST(coalesce(r.charges, 0) AS DECIMAL(16,2)) AS charges,
+                          CAST(coalesce(r.refunds, 0) AS DECIMAL(16,2)) AS refunds, CAST(coalesce(p.paid, 0) AS DECIMAL(16,2)) AS paid, s.balance_owing
+                   FROM {student} s LEFT JOIN r ON r.student_id = s.student_id LEFT JOIN p ON p.student_id = s.student_id)
+        SELECT student_id, charges, refunds, paid, CAST(charges - refunds - paid AS DECIMAL(18,2)) AS expected_balance, balance_owing,
+               CAST(balance_owing - (charges - refunds - paid) AS DECIMAL(18,2)) AS difference FROM a""")
+
+
+def cohort_retention(t: Tables) -> DataFrame:
+    """How many students who started in a semester are enrolled in each semester from then on; withdrawals don't count."""
+    return query(t, """
+        WITH e AS (SELECT DISTINCT student_id, semester FROM {registration} WHERE coalesce(withdraw_yn, 'N') = 'N'),
+             f AS (SELECT student_id, min(semester) AS cohort FROM e GROUP BY student_id),
+             c AS (SELECT cohort, count(*) AS students FROM f GROUP BY cohort),
+             n AS (SELECT f.cohort, e.semester, count(*) AS enrolled FROM e JOIN f ON f.student_id = e.student_id GROUP BY f.cohort, e.semester),
+             a AS (SELECT *, (SELECT collect_set(semester) FROM e) AS semesters FROM c),
+             g AS (SELECT cohort, students, explode(filter(semesters, s -> s >= cohort)) AS semester FROM a)
+        SELECT g.cohort, g.semester, g.students, coalesce(n.enrolled, 0) AS enrolled, coalesce(n.enrolled, 0) / g.students AS retention
+        FROM g LEFT JOIN n ON n.cohort = g.cohort AND n.semester = g.semester""")

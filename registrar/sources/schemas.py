@@ -77,6 +77,7 @@ ENROLMENT_FORMS = struct(
     ("form_id", LONG), ("student_id", LONG), ("first_name", STR), ("last_name", STR), ("gender", STR),
     ("street_address", STR), ("birthdate", TS), ("course_name", STR), ("semester", STR),
 )
+ROOM_LISTS = struct(("file_id", LONG), ("content", STR))
 
 # Registrations since grades have letters; files written before lack the last column.
 GRADED_REGISTRATION = struct(*[(f.name, f.dataType) for f in REGISTRATION], ("grade_letter", STR))
@@ -106,7 +107,6 @@ WAIT_LIST = struct(
     ("log_id", LONG), ("seq", LONG), ("student_id", LONG), ("course_id", STR), ("semester", STR),
     ("added_on", TS),
 )
-ROOMS = struct(("RoomNumber", STR), ("Type", STR), ("Operating System", STR), ("Program", STR))
 
 # The nine student-records tables, parents before children.
 SCHOOL_TABLES: dict[str, T.StructType] = {
@@ -128,4 +128,5 @@ ALL_TABLES: dict[str, T.StructType] = {
     "order_forms": ORDER_FORMS,
     "new_courses": NEW_COURSES,
     "enrolment_forms": ENROLMENT_FORMS,
+    "room_lists": ROOM_LISTS,
 }

@@ -62,11 +62,6 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return reader.parquet(path)
 
 
-def read_rooms_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV of rooms; empty fields become nulls, a spaced header is kept."""
-    return spark.read.csv(path, schema=schemas.ROOMS, header=True, enforceSchema=False)
-
-
 def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write each table to ``folder`` in the mapping's order; returns the paths.
 
