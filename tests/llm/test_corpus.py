@@ -4,8 +4,10 @@ All texts are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -118,6 +120,23 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert {x.doc_id: x.group_id for x in near_duplicates.find_near_duplicates(table).collect()} == dict(enumerate(group))
 
 
+def test_shingle_weights_do_not_depend_on_partitions(spark):
+    texts = [words(i, 12) + (" " + words(900, 8) if i % 30 == 0 else "") + (" " + words(901, 6) if i % 3 else "") for i in range(900)]
+    having = Counter(shingle for text in texts for shingle in {tuple(text.split()[i: i + 5]) for i in range(len(text.split()) - 4)})
+    factors = {" ".join(s): 0.75 + 0.25 * math.log(n / 900) / math.log(0.005) if n >= 4.5 else 1 for s, n in having.items()}
+    found = shingle(list(factors))
+    for parts in (1, 40):
+        table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(parts)
+        np.testing.assert_allclose(near_duplicates.count_frequent(table).of(found), list(factors.values()), rtol=1e-5)
+
+
+def test_one_row_of_each_near_group_is_kept(spark):
+    near = words(1, 100)
+    rows = [(5, near), (5, near), (7, near + " end"), (None, near), (None, words(2, 50)), (None, words(2, 50)), (8, None), (8, "")]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.group_size, r.doc_id or 0, r.group_id or 0) for r in found if r.kept) == [(2, 0, 0), (2, 8, 8), (4, 5, 5)]
+
+
 def test_packing_covers_every_token_once(docs):
     pieces = packing.pack_documents(docs.where("doc_id < 11"), tokenizer_file("word_bpe_49k.json"), length=256).collect()
     for key, at in (("doc_id", "start"), ("sequence_id", "offset")):
