@@ -314,3 +314,7 @@ def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
 
 def load_room_lists(spark: SparkSession, path: str) -> DataFrame:
     return rooms_of_lists(read_table(spark, path, "room_lists")).report
+
+
+def catalog_columns(spark: SparkSession, path: str) -> DataFrame:
+    return R.catalog_columns(_t(spark, path))

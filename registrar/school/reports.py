@@ -23,6 +23,8 @@ from registrar.functions.dates import AS_OF
 from registrar.functions.text import THREE_LETTERS_MASK
 from registrar.operators.relational import skip_rows
 from registrar.operators.sql import decimal_arg, query, require
+from registrar.school.constraints import SCHOOL_RULES
+from registrar.sources.schemas import SCHOOL_TABLES
 
 Tables = Mapping[str, DataFrame]
 
@@ -684,3 +686,11 @@ def cohort_retention(t: Tables) -> DataFrame:
              g AS (SELECT cohort, students, explode(filter(semesters, s -> s >= cohort)) AS semester FROM a)
         SELECT g.cohort, g.semester, g.students, coalesce(n.enrolled, 0) AS enrolled, coalesce(n.enrolled, 0) / g.students AS retention
         FROM g LEFT JOIN n ON n.cohort = g.cohort AND n.semester = g.semester""")
+
+
+def catalog_columns(t: Tables) -> DataFrame:
+    """A data dictionary: every column of the loaded tables with its type and whether it must be filled."""
+    columns = [(name, i, c.name, c.dataType.simpleString(), c.name in {*SCHOOL_RULES[name].key, *SCHOOL_RULES[name].required})
+               for name in SCHOOL_TABLES for i, c in enumerate(t[name].schema, start=1)]
+    return t["student"].sparkSession.createDataFrame(
+        columns, "table_name string, position int, column_name string, data_type string, required boolean")
