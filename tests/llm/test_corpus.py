@@ -72,19 +72,35 @@ def test_token_counts_are_greedy():
         assert counter.count(word) == count
 
 
-@pytest.mark.parametrize("weights, most", [
-    ({"a": 5.0, "b": 3.0, "c": 2.0}, 1), ({"a": 0.999, "b": 0.001}, 1), ({"hot": 1000.0, **{f"s{i}": 316.2 + i for i in range(20)}}, 1),
-    ({f"s{i}": 1.7 ** i for i in range(12)}, 2)])
-def test_sources_stay_within_a_block_of_their_weight(spark, weights, most):
-    """Over a long run, against the given weights; weights that grow by a factor may be two blocks off."""
-    slots, total = 20000, sum(weights.values())
-    schedule = mixing.slot_schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"))
-    rows = schedule.selectExpr("source", "path", f"explode(sequence(0L, cast(share * {slots} as long) + 2)) block").select(
-        "source", mixing.slot_of(F.col("block")).alias("slot")).where(F.col("slot") < slots).collect()
-    assert sorted(r.slot for r in rows) == list(range(slots))
-    for source, weight in weights.items():
-        taken = np.cumsum(np.bincount([r.slot for r in rows if r.source == source], minlength=slots))
-        assert np.abs(taken - np.arange(1, slots + 1) * weight / total).max() < most
+@pytest.mark.parametrize("weights", [
+    [5.0, 3.0, 2.0], [0.999, 0.001], [1000.0, *(316.2 + i for i in range(20))], [1.618 ** i for i in range(12)],
+    [math.sqrt(n) for n in (3, 50, 700, 8000, 90000, 100001, 1000003)]])
+def test_sources_stay_within_a_block_of_their_weight(spark, monkeypatch, weights):
+    """Against the given weights, and against one schedule from the first slot to the last."""
+    monkeypatch.setattr(mixing, "PERIOD", 700)
+    slots, shares = 6000, [w / sum(weights) for w in weights]
+    rows = mixing.schedule_blocks(spark, shares, slots).orderBy("slot").collect()
+    done, expected = [0] * len(shares), []
+    for slot in range(slots):
+        chosen = min((math.ceil((k + 1) / w - 1e-6), i) for i, (k, w) in enumerate(zip(done, shares)) if math.floor(k / w + 1e-6) <= slot)[1]
+        expected.append((slot, chosen, done[chosen]))
+        done[chosen] += 1
+    assert [tuple(r) for r in rows] == expected
+    for i, share in enumerate(shares):
+        taken = np.cumsum([r.number == i for r in rows])
+        assert np.abs(taken - np.arange(1, slots + 1) * share).max() < 1
+
+
+def test_mixed_documents_follow_given_weights(spark):
+    rows = [(i, "a" if i < 200 else "b" if i < 260 else None if i < 300 else "unweighted") for i in range(310)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 1.0), ("absent", 5.0), ("unweighted", 0.0)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights, block_docs=2).orderBy("position").collect()
+    assert [r.position for r in mixed] == list(range(310)) and {r.doc_id for r in mixed} == set(range(310))
+    for end in range(2, 120, 2):
+        taken = Counter(r.source for r in mixed[:end])
+        assert abs(taken["a"] - end / 4) < 2 and abs(taken["b"] - end / 2) < 2 and abs(taken[None] - end / 4) < 2
+    assert {r.source for r in mixed[-10:]} == {"unweighted"} and {r.source for r in mixed[-100:-10]} == {"a"}
 
 
 def test_mixing_places_every_row_once(docs):
