@@ -1,175 +1,139 @@
-"""Remove passages that other documents have already, wherever they begin and end."""
+"""Remove passages that other documents have already, found by the hashes of their lines, sentences and clauses."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.llm.shingles import FACTOR, blocks, hash_words, mix
 from registrar.session import materialize_table
 
-#: Words are what white space separates; of other characters, only ASCII ones are white space after ``plain``.
-NOT_SPACE = np.array([b >= 128 or not chr(b).isspace() for b in range(256)])
-SPACE = re.compile(r"\s")
-NAMES = ("anchor", "content", "row_key", "doc_id", "at", "start", "end")
-STRETCHES = "anchor long, content long, row_key long, doc_id long, at long, start long, end long"
+#: Where a unit ends: at a line end, or behind punctuation that white space follows (in some scripts nothing needs to).
+UNIT_END = re.compile(r"[\n\r  。！？；，、]|[.!?,;:](?=\s)")
+#: What ends a unit isn't part of its words.
+END_MARKS = "\n\r  。！？；，、.!?,;:"
+#: Units of fewer words repeat by chance.
+TELLING_WORDS = 3
+#: Units passed on at once, so that a very long text needs little memory besides its own.
+BATCH_UNITS = 1 << 15
+UNITS = pa.schema([("digest", pa.binary()), ("row_key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()),
+                   ("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int32())])
 
 
-def plain(text: str) -> str:
-    """The text in lower case with ASCII white space, character by character."""
-    return text.lower() if text.isascii() else SPACE.sub(" ", text.replace("İ", "i").lower())
+def cut_units(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and lower-case words of every unit that has any."""
+    start = 0
+    for end in [*(m.end() for m in UNIT_END.finditer(text)), len(text)]:
+        unit = text[start:end]
+        words = unit.lower().rstrip(END_MARKS).split()
+        if words:
+            yield end - len(unit.lstrip()), start + len(unit.rstrip()), words
+        start = end
 
 
-def hash_groups(words: np.ndarray, count: int) -> np.ndarray:
-    """The hash of every ``count`` words in a row."""
-    hashes = words
-    for k in range(1, count):
-        hashes = hashes[:-1] * FACTOR + words[k:]
-    return mix(hashes)
+def list_units(docs: DataFrame) -> DataFrame:
+    """One row per unit of ``docs`` (row_key, doc_id, text), with the digest of its words and its number in the text."""
 
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for key, doc_id, text in zip(*(batch.column(name) for name in ("row_key", "doc_id", "text"))):
+                key, doc_id = key.as_py(), doc_id.as_py()
+                for at, (start, end, words) in enumerate(cut_units(text.as_py() or "")):
+                    digest = blake2b(" ".join(words).encode(errors="replace"), digest_size=16).digest()
+                    rows.append((digest, key, doc_id, at, start, end, len(words)))
+                    if len(rows) == BATCH_UNITS:
+                        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), UNITS)], schema=UNITS)
+                        rows.clear()
+        if rows:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), UNITS)], schema=UNITS)
 
-def list_windows(texts: Sequence[str], min_words: int) -> tuple[np.ndarray, ...]:
-    """All windows of ``min_words`` words: text, anchor, hash, first word, start and end in characters.
+    return docs.mapInArrow(split, "digest binary, row_key long, doc_id long, at int, start long, end long, n_words int")
 
-    The anchor is the least hash of the shorter word groups in the window, so
-    equal windows have equal anchors and neighbours mostly share one.
-    """
-    lowered = [plain(text) for text in texts]
-    data = np.frombuffer("\n".join(lowered).encode(), np.uint8)
-    starts, words = hash_words(data, NOT_SPACE)
-    if len(words) < min_words:
-        return (np.zeros(0, np.int64),) + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
-    ends = np.flatnonzero(np.diff(np.concatenate((NOT_SPACE[data], [False])).astype(np.int8)) == -1)
-    characters = np.cumsum((data & 0xC0) != 0x80)
-    starts, ends = characters[starts] - 1, characters[ends]
-    offsets = np.cumsum([0, *(len(text) + 1 for text in lowered)])
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    group = max(1, min_words // 3)
-    hashes, anchors = hash_groups(words, min_words), hash_groups(words, group)
-    width = 1
-    while width < min_words - group + 1:
-        step = min(width, min_words - group + 1 - width)
-        anchors, width = np.minimum(anchors[:-step], anchors[step:]), width + step
-    last = np.arange(len(hashes)) + min_words - 1
-    whole = np.flatnonzero(text[: len(hashes)] == text[last])
-    own = text[whole]
-    at = whole - np.searchsorted(text, own)
-    return own, anchors[whole], hashes[whole], at, starts[whole] - offsets[own], ends[last[whole]] - offsets[own]
-
-
-def list_stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Neighbouring windows with one anchor as one row, or single windows of the stretches that ``docs.chosen`` names.
-
-    A stretch has too few windows for two that do not overlap.
-    """
-    most, single = min_words - max(1, min_words // 3) + 1, "chosen" in docs.columns
 
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            keys, ids = batch.column("row_key"), batch.column("doc_id")
-            chosen = batch.column("chosen").to_pylist() if single else []
-            for low, high in blocks(texts):
-                text, anchor, content, at, start, end = list_windows(texts[low:high], min_words)
-                if not len(text):
-                    continue
-                new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
-                number = np.arange(len(text))
-                number -= np.maximum.accumulate(np.where(new, number, 0))
-                number %= most
-                first = np.flatnonzero(number == 0)
-                if single:
-                    wanted = np.zeros(len(first), bool)
-                    for i in range(low, high):
-                        own = slice(*np.searchsorted(text[first], (i - low, i - low + 1)))
-                        wanted[own] = np.isin(at[first[own]], chosen[i])
-                    first = np.flatnonzero(np.repeat(wanted, np.diff(np.append(first, len(text)))))
-                    content, last = content[first], first
-                else:
-                    content = np.add.reduceat(mix(content + number.astype(np.uint64) * FACTOR), first)
-                    last = np.append(first[1:], len(text)) - 1
-                rows = pa.array(text[first] + low)
-                yield pa.record_batch([
-                    pa.array(anchor[first].view(np.int64)), pa.array(content.view(np.int64)), keys.take(rows), ids.take(rows),
-                    pa.array(at[first]), pa.array(start[first]), pa.array(end[last])], NAMES)
-
-    return docs.mapInArrow(split, STRETCHES)
-
-
-def trace(stretches: DataFrame, min_words: int) -> DataFrame:
-    """Add ``first``, the first place with the same words, and ``copy``: whether that is another one without overlap."""
-    # Both sides are read from storage, so a very common passage is a skewed join that Spark splits.
-    first = materialize_table(stretches.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "row_key", "at", "start")).alias("first")), "first-places")
-    return stretches.join(first, ["anchor", "content"]).withColumn(
-        "copy", (F.col("row_key") != F.col("first.row_key")) | (F.col("at") >= F.col("first.at") + min_words))
-
-
-def take_out(text: str, spans: list[dict]) -> tuple[str, list[dict]]:
-    """The text without the spans, and the spans with those joined that touch or overlap."""
-    joined: list[dict] = []
-    for span in sorted(spans, key=lambda s: (s["start"], s["end"])):
-        if joined and not text[joined[-1]["end"]: span["start"]].strip():
-            joined[-1]["end"] = max(joined[-1]["end"], span["end"])
+def join_runs(copies: list[dict], min_words: int) -> list[dict]:
+    """The spans of neighbouring copied units that come to ``min_words`` words.
+
+    A run neither begins nor ends with a short unit, unless that is next to its
+    neighbour in the first document too.
+    """
+    runs: list[list[dict]] = []
+    for unit in sorted(copies, key=lambda u: u["at"]):
+        if runs and runs[-1][-1]["at"] + 1 == unit["at"]:
+            runs[-1].append(unit)
         else:
-            joined.append(dict(span))
-    kept = text[: joined[0]["start"]]
-    for span, following in zip(joined, [*joined[1:], {"start": len(text)}]):
+            runs.append([unit])
+
+    def by_chance(unit: dict, neighbour: dict) -> bool:
+        apart = unit["first"]["row_key"], unit["first"]["at"] - unit["at"]
+        return unit["n_words"] < TELLING_WORDS and apart != (neighbour["first"]["row_key"], neighbour["first"]["at"] - neighbour["at"])
+
+    spans = []
+    for run in runs:
+        low, high = 0, len(run) - 1
+        while low < high and by_chance(run[low], run[low + 1]):
+            low += 1
+        while low < high and by_chance(run[high], run[high - 1]):
+            high -= 1
+        if sum(unit["n_words"] for unit in run[low: high + 1]) >= min_words:
+            first = run[low]["first"]
+            spans.append({"start": run[low]["start"], "end": run[high]["end"],
+                          "first_doc_id": first["doc_id"], "first_start": first["start"]})
+    return spans
+
+
+def take_out(text: str, spans: list[dict]) -> str:
+    """The text without the spans; of the white space around each, the part that separates more stays."""
+    kept = text[: spans[0]["start"]]
+    for span, following in zip(spans, [*spans[1:], {"start": len(text)}]):
         before, after = kept.rstrip(), text[span["end"]: following["start"]]
         gap = max(kept[len(before):], after[: len(after) - len(after.lstrip())], key=lambda space: (space.count("\n"), len(space)))
         kept = before + (gap if before and after.strip() else "") + after.lstrip()
-    return kept, joined
+    return kept
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Take every repeated passage out of all documents but the first that has it.
 
-    A passage is any ``min_words`` or more words in a row, wherever it begins
-    and ends and however it is broken into lines; shorter ones repeat by chance
-    and stay.  Case and spacing do not count.  The occurrence with the smallest
-    ``doc_id`` stays, then the first in the text; a null id comes first.  A
-    passage that overlaps its own first occurrence is not a repeat.  Fully
-    repeated rows count as one document.  A null text stays null.
+    Texts are cut into units at the ends of lines, sentences and clauses.  Of
+    units with the same words, the occurrence with the smallest ``doc_id``
+    stays, then the first in the text; a null id comes first.  Case, spacing
+    and the mark at a unit's end do not count.  Neighbouring units that occur earlier are a repeated passage
+    if they have ``min_words`` words together, on however many lines; fewer
+    repeat by chance and stay.  Where a passage begins or ends inside a unit,
+    that unit stays.  Words are what white space separates.
 
-    Windows of ``min_words`` words are compared in stretches that share an
-    anchor.  Only where stretches with one anchor differ, which is where
-    passages begin and end, are the windows compared one by one.
+    Fully repeated rows count as one document and stay alike.  A null text
+    stays null; an empty table gives an empty one.
 
     One row per document: doc_id, text (what stays), n_removed and removed,
     the spans taken out: start and end in the original text in characters, and
-    first_doc_id and first_start of the place where the span's first words occur first.
+    first_doc_id and first_start of the place where the span's first unit occurs first.
     """
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    stretches, place = list_stretches(keyed, min_words), F.xxhash64("row_key", "at")
-    repeated = materialize_table(stretches.groupBy("anchor").agg(
-        F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("anchor"), "repeated-anchors")
-    shared = materialize_table(stretches.join(repeated, "anchor"), "shared-stretches")
-    traced = materialize_table(trace(shared, min_words), "traced-stretches")
-    varied = materialize_table(shared.groupBy("anchor").agg(
-        F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("anchor"), "varied-anchors")
-    edges = traced.where("not copy").join(varied, "anchor").groupBy("row_key").agg(F.collect_set("at").alias("chosen"))
-    windows = materialize_table(list_stretches(keyed.join(edges, "row_key"), min_words), "edge-windows")
-    span = F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
-    spans = traced.where("copy").select("row_key", span.alias("span")).union(
-        trace(windows, min_words).where("copy").select("row_key", span.alias("span"))).groupBy("row_key").agg(
-        F.collect_set("span").alias("spans"))
+    key = F.xxhash64("doc_id", "text")
+    units = materialize_table(list_units(docs.select(key.alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")), "text-units")
+    place = F.struct("doc_id", "row_key", "at", "start")
+    # Both sides of the join are read from storage, so a very common unit is a skewed join that Spark splits.
+    first = materialize_table(units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        "first < last").select("digest", "first"), "first-places")
+    copies = units.join(first, "digest").where("row_key != first.row_key or at != first.at").groupBy("row_key").agg(
+        F.collect_set(F.struct("at", "start", "end", "n_words", "first")).alias("copies"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "end", "first_doc_id", "first_start")]))
         for batch in batches:
-            texts, removed = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
+            texts, removed = batch.column("text").to_pylist(), batch.column("copies").to_pylist()
             for i, found in enumerate(removed):
-                if found:
-                    texts[i], removed[i] = take_out(texts[i], found)
+                removed[i] = join_runs(found or [], min_words) or None
+                if removed[i]:
+                    texts[i] = take_out(texts[i], removed[i])
             yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(
                 [len(r or ()) for r in removed], pa.int32()), pa.array(removed, kind)], ["doc_id", "text", "n_removed", "removed"])
 
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).join(spans, "row_key", "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(
+    return docs.select("doc_id", "text", key.alias("row_key")).join(copies, "row_key", "left").select("doc_id", "text", "copies").mapInArrow(
         remove, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_removed int, "
         "removed array<struct<start: long, end: long, first_doc_id: long, first_start: long>>")

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import hashlib
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -205,28 +206,45 @@ def test_repeated_passages_keep_the_first(docs):
     assert TEXTS[4][span.start:span.end] == words(3, 30) and span.first_doc_id == 3
 
 
-def test_repeated_passages_equal_all_windows(spark):
-    """Passages in the middle of lines, across line breaks and in short lines, against a scan of all windows of 8 words."""
-    r, pool, seen, expected, rows = random.Random(5), [words(20 + i, 30).split() for i in range(6)], {}, {}, []
-    for i in range(60):
-        text = words(100 + i, r.randint(0, 12)).split()
-        for _ in range(r.randint(1, 3)):
-            passage = r.choice([*pool, ["la", "li"] * 20])
-            start = r.randint(0, 20)
-            text += passage[start: start + r.randint(5, 20)] + words(r.randint(200, 999), r.randint(0, 6)).split()
-        repeated = set()
-        for at in range(len(text) - 7):
-            first = seen.setdefault(tuple(text[at: at + 8]), (i, at))
-            if first[0] < i or first[1] + 8 <= at:
-                repeated.update(range(at, at + 8))
-        expected[i] = [word for at, word in enumerate(text) if at not in repeated]
-        rows.append((i, "".join(word.upper() + r.choice((" ", " ", "\n", "\u00a0 ")) for word in text)))
-    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 8).collect()
-    assert {x.doc_id: x.text.lower().split() for x in found} == expected
+def test_repeated_passages_equal_a_scan_of_all_units(spark):
+    """Runs of sentences, clauses and lines that other documents have, wherever the lines break."""
+    r, pool, seen, expected, rows = random.Random(5), [[words(50 * i + j, r_words) for j, r_words in enumerate((3, 4, 3, 5, 9, 3))] for i in range(6)], {}, {}, []
+    for i in range(-1, 60):
+        units = [words(1000 + i, r.randint(3, 9))]
+        for k in range(r.randint(1, 3)):
+            passage, start = r.choice(pool), r.randint(0, 3)
+            units += passage[start: start + r.randint(1, 5)] + [words(2000 + 9 * i + k, r.randint(3, 6))] * r.randint(0, 2)
+        copied = [seen.setdefault(unit, (i, at)) != (i, at) for at, unit in enumerate(units)]
+        kept, at = [], 0
+        while at < len(units):
+            end = at + 1
+            while end < len(units) and copied[end] == copied[at]:
+                end += 1
+            if not copied[at] or len(" ".join(units[at:end]).split()) < 8:
+                kept += units[at:end]
+            at = end
+        doc_id = None if i < 0 else i
+        expected[doc_id] = " ".join(kept).split()
+        rows.append((doc_id, "".join(unit.upper() + r.choice((". ", ",  ", "\n", "!\r\n", "。", ";\u00a0")) for unit in units)))
+    table = spark.createDataFrame([*rows, rows[9], rows[0]], "doc_id long, text string").repartition(3)
+    found = repeated_passages.remove_repeated_passages(table, 8).collect()
+    plain = re.compile("[^a-z]+")
+    assert len(found) == len(rows) + 2 and all(plain.sub(" ", x.text.lower()).split() == expected[x.doc_id] for x in found)
     texts = dict(rows)
-    for span in (s for x in found for s in [(x.doc_id, s) for s in x.removed or ()]):
-        own, first = texts[span[0]][span[1].start:].split()[:8], texts[span[1].first_doc_id][span[1].first_start:].split()[:8]
-        assert own == first
+    for x in found:
+        assert x.n_removed == len(x.removed or ())
+        for span in x.removed or ():
+            own, first = texts[x.doc_id][span.start: span.end], texts[span.first_doc_id][span.first_start:]
+            assert plain.split(own.lower())[:3] == plain.split(first.lower())[:3]
+
+
+def test_repeated_passages_leave_short_units_beside_them(spark):
+    """A short unit at the end of a passage goes only if it belongs to the passage in the first document too."""
+    passage = f"{words(1, 12)}, {words(2, 12)}. Well."
+    rows = [(1, f"Yes. {words(3, 9)}."), (2, passage), (3, f"{words(4, 6)}. Yes. {passage} Yes. {words(5, 6)}."), (4, "Yes. Yes. " * 15)]
+    found = {x.doc_id: x for x in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[3].text == f"{words(4, 6)}. Yes. Yes. {words(5, 6)}." and (found[3].removed[0].first_doc_id, found[3].removed[0].first_start) == (2, 0)
+    assert found[1].n_removed == found[2].n_removed == 0
 
 
 def test_exact_duplicates(docs):
