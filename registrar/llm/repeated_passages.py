@@ -6,7 +6,9 @@ import re
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,34 +57,38 @@ def list_units(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(split, "digest binary, row_key long, doc_id long, at int, start long, end long, n_words int")
 
 
-def join_runs(copies: list[dict], min_words: int) -> list[dict]:
-    """The spans of neighbouring copied units that come to ``min_words`` words.
-
-    A run neither begins nor ends with a short unit, unless that is next to its
-    neighbour in the first document too.
-    """
-    runs: list[list[dict]] = []
-    for unit in sorted(copies, key=lambda u: u["at"]):
-        if runs and runs[-1][-1]["at"] + 1 == unit["at"]:
-            runs[-1].append(unit)
-        else:
-            runs.append([unit])
+def trim_run(run: list[dict]) -> list[dict]:
+    """Neighbouring copied units without short ones at the ends, unless those are next to their neighbours in the first document too."""
 
     def by_chance(unit: dict, neighbour: dict) -> bool:
-        apart = unit["first"]["row_key"], unit["first"]["at"] - unit["at"]
-        return unit["n_words"] < TELLING_WORDS and apart != (neighbour["first"]["row_key"], neighbour["first"]["at"] - neighbour["at"])
-
-    spans = []
-    for run in runs:
-        low, high = 0, len(run) - 1
-        while low < high and by_chance(run[low], run[low + 1]):
-            low += 1
-        while low < high and by_chance(run[high], run[high - 1]):
-            high -= 1
-        if sum(unit["n_words"] for unit in run[low: high + 1]) >= min_words:
-            first = run[low]["first"]
-            spans.append({"start": run[low]["start"], "end": run[high]["end"],
-                          "first_doc_id": first["doc_id"], "first_start": first["start"]})
+        first, beside = unit["first"], neighbour["first"]
+        together = first["row_key"] == beside["row_key"] and first["at"] - beside["at"] == unit["at"] - neighbour["at"]
+        return unit["n_words"] < TELLING_WORDS and not together
+
+    low, high = 0, len(run) - 1
+    while low < high and by_chance(run[low], run[low + 1]):
+        low += 1
+    while low < high and by_chance(run[high], run[high - 1]):
+        high -= 1
+    return run[low: high + 1]
+
+
+def find_spans(copies: pa.ListArray, min_words: int) -> list[list[dict] | None]:
+    """For every list of copied units, in text order, the spans of neighbouring ones that come to ``min_words`` words."""
+    spans: list[list[dict] | None] = [None] * len(copies)
+    units = copies.flatten()
+    if not len(units):
+        return spans
+    at, n_words = (pc.struct_field(units, name).to_numpy() for name in ("at", "n_words"))
+    text = np.repeat(np.arange(len(copies)), copies.value_lengths().fill_null(0).to_numpy())
+    starts = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1] + 1) | (text[1:] != text[:-1]))))
+    long_enough = np.add.reduceat(n_words, starts) >= min_words
+    for start, end in zip(starts[long_enough], np.append(starts[1:], len(at))[long_enough]):
+        run = trim_run(units[start:end].to_pylist())
+        if sum(unit["n_words"] for unit in run) >= min_words:
+            first = run[0]["first"]
+            own = spans[text[start]] = spans[text[start]] or []
+            own.append({"start": run[0]["start"], "end": run[-1]["end"], "first_doc_id": first["doc_id"], "first_start": first["start"]})
     return spans
 
 
@@ -121,16 +127,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     first = materialize_table(units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         "first < last").select("digest", "first"), "first-places")
     copies = units.join(first, "digest").where("row_key != first.row_key or at != first.at").groupBy("row_key").agg(
-        F.collect_set(F.struct("at", "start", "end", "n_words", "first")).alias("copies"))
+        F.sort_array(F.collect_set(F.struct("at", "start", "end", "n_words", "first"))).alias("copies"),
+        F.sum("n_words").alias("n_words")).where(F.col("n_words") >= min_words).drop("n_words")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "end", "first_doc_id", "first_start")]))
         for batch in batches:
-            texts, removed = batch.column("text").to_pylist(), batch.column("copies").to_pylist()
-            for i, found in enumerate(removed):
-                removed[i] = join_runs(found or [], min_words) or None
-                if removed[i]:
-                    texts[i] = take_out(texts[i], removed[i])
+            texts, removed = batch.column("text").to_pylist(), find_spans(batch.column("copies"), min_words)
+            for i, spans in enumerate(removed):
+                if spans:
+                    texts[i] = take_out(texts[i], spans)
             yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(
                 [len(r or ()) for r in removed], pa.int32()), pa.array(removed, kind)], ["doc_id", "text", "n_removed", "removed"])
 
