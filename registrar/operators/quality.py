@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
+
 ROW_KINDS = ("required", "length", "domain", "pattern", "row")
 
 
@@ -101,14 +103,28 @@ def row_rules_sql(spec: TableRules, kinds: Sequence[str], only: Sequence[str] =
     )
 
 
-def primary_key_sql(spec: TableRules) -> str:
-    """Keys that hold a null, or that two or more distinct rows share: then the least and greatest row differ."""
-    return (
-        f"SELECT '{spec.name}' AS table_name, 'primary_key' AS rule, row_key FROM ("
-        f"SELECT {spec.row_key()} AS row_key, max({spec.key_has_null()}) AS has_null, "
-        f"min(struct(*)) AS least, max(struct(*)) AS greatest "
-        f"FROM {{{spec.name}}} GROUP BY row_key) WHERE has_null OR NOT (least <=> greatest)"
-    )
+def by_first_parent(df: DataFrame, spec: TableRules) -> DataFrame:
+    """The rows of a table whose key begins with a reference, dealt by it; other tables as they are.
+
+    The join with that parent, the judgement of keys and the removal of
+    repeats then share one shuffle.  Its partitions are never merged, so what
+    a task holds in memory stays small.
+    """
+    lead = spec.key[0]
+    if lead in spec.codes or lead not in {fk.column for fk in spec.foreign_keys}:
+        return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), lead)
+
+
+def fingerprints_sql(columns: Sequence[str], alias: str) -> list[str]:
+    """Two 64-bit hashes of a row, nulls told apart by column; together they tell distinct rows of one key apart."""
+    parts = ", ".join(f"{alias}.{c}, {alias}.{c} IS NULL" for c in columns)
+    return [f"xxhash64({parts})", f"xxhash64('other', {parts})"]
+
+
+def primary_key_sql(spec: TableRules, columns: Sequence[str]) -> str:
+    """Keys that hold a null, or that two or more distinct rows share."""
+    return judgement_sql(spec, {}, (), columns) or ""
 
 
 def parent_keys_sql(fk: ForeignKey, specs: Mapping[str, TableRules]) -> str:
@@ -131,26 +147,40 @@ def foreign_key_sql(spec: TableRules, specs: Mapping[str, TableRules]) -> list[s
     return out
 
 
-def row_and_reference_sql(spec: TableRules, specs: Mapping[str, TableRules], kinds: Sequence[str]) -> str | None:
-    """Row-level rules and every reference check of one table in a single scan of ``{<table>}``.
+def judgement_sql(spec: TableRules, specs: Mapping[str, TableRules], kinds: Sequence[str],
+                  columns: Sequence[str] | None = None) -> str | None:
+    """Violations of one table in a single scan of ``{<table>}``: row-level rules, references to ``specs`` and the key.
 
-    Each reference becomes a left join against the parent's distinct keys (a
-    small parent is broadcast by adaptive execution, a large one shuffled
-    once), and a missing parent is one more rule in the exploded array, so
-    the table is read once for all of them instead of once per reference.
+    Each reference becomes a left join against the parent's distinct keys.
+    The key is judged if the table's ``columns`` are given.  Then the rules
+    that rows break are gathered per key as bits of one number, beside the
+    least and greatest fingerprints of its rows: numbers only, so the rows are
+    neither sorted nor carried whole.
     """
     checks = list(spec.row_checks(kinds))
     joins = []
-    for i, fk in enumerate(spec.foreign_keys):
+    for i, fk in enumerate(spec.foreign_keys if specs else ()):
         joins.append(f"LEFT JOIN ({parent_keys_sql(fk, specs)}) p{i} ON {spec.normalized(fk.column, 'c')} = p{i}.pk")
         checks.append((f"foreign_key:{fk.column}", f"c.{fk.column} IS NOT NULL AND p{i}.pk IS NULL"))
+    if columns:
+        checks.append(("primary_key", spec.key_has_null()))
     if not checks:
         return None
-    cases = ", ".join(f"CASE WHEN coalesce({pred}, false) THEN '{name}' END" for name, pred in checks)
+    bits = " | ".join(f"CASE WHEN coalesce({pred}, false) THEN {1 << i}L ELSE 0L END" for i, (_, pred) in enumerate(checks))
+    rows = f"SELECT {spec.row_key('c')} AS row_key, {bits} AS broken FROM {{{spec.name}}} c {' '.join(joins)}"
+    if columns:
+        one, other = fingerprints_sql(columns, "c")
+        rows = (
+            f"SELECT row_key, bit_or(broken) | CASE WHEN min(one) <> max(one) OR min(other) <> max(other) "
+            f"THEN {1 << len(checks) - 1}L ELSE 0L END AS broken FROM ("
+            f"SELECT c.{spec.key[0]} AS lead, {spec.row_key('c')} AS row_key, {bits} AS broken, {one} AS one, {other} AS other "
+            f"FROM {{{spec.name}}} c {' '.join(joins)}) GROUP BY {'row_key' if spec.key[0] in spec.codes else 'lead, row_key'}"
+        )
+    names = ", ".join(f"'{name}'" for name, _ in checks)
     return (
         f"SELECT '{spec.name}' AS table_name, rule, row_key FROM ("
-        f"SELECT {spec.row_key('c')} AS row_key, explode(array_compact(array({cases}))) AS rule "
-        f"FROM {{{spec.name}}} c {' '.join(joins)})"
+        f"SELECT row_key, explode(filter(array({names}), (name, i) -> getbit(broken, i) = 1)) AS rule "
+        f"FROM ({rows}) WHERE broken <> 0)"
     )
 
 

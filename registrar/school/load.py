@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrar.functions.dates import AS_OF
 from registrar.operators.changes import TableChange
-from registrar.operators.quality import TableRules
+from registrar.operators.quality import TableRules, by_first_parent
 from registrar.operators.sql import require, run_sql
 from registrar.school.constraints import CODE_COLUMNS, SCHOOL_RULES
 from registrar.school.validation import judge_table, validate_school_records
@@ -39,6 +39,10 @@ class LoadResult:
 
 
 def _loaded_sql(name: str, columns: list[str], spec: TableRules | None = None) -> str:
+    """Distinct raw rows without a violation whose parents are loaded.
+
+    Repeats collapse after the joins, when fewer rows are left.
+    """
     spec = spec or SCHOOL_RULES[name]
     select = ", ".join(f"upper(trim(d.{c})) AS {c}" if c in CODE_COLUMNS else f"d.{c}" for c in columns)
     joins, conds = [], []
@@ -51,10 +55,10 @@ def _loaded_sql(name: str, columns: list[str], spec: TableRules | None = None) -
         conds.append(f"(d.{fk.column} IS NULL OR p{i}.pk IS NOT NULL)")
     where = f"WHERE {' AND '.join(conds)}" if conds else ""
     return (
-        f"SELECT {select} FROM (SELECT DISTINCT * FROM {{raw}}) d "
+        f"SELECT {select} FROM (SELECT DISTINCT d.* FROM {{raw}} d "
         f"LEFT ANTI JOIN (SELECT row_key FROM {{violations}} WHERE table_name = '{name}') v "
         f"ON {spec.row_key('d')} = v.row_key "
-        f"{' '.join(joins)} {where}"
+        f"{' '.join(joins)} {where}) d"
     )
 
 
@@ -98,7 +102,7 @@ def load_school_records(raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF
     loaded: dict[str, DataFrame] = {}
     quarantine: dict[str, DataFrame] = {}
     for name, spec in SCHOOL_RULES.items():
-        frames = {"raw": raw[name], "violations": violations}
+        frames = {"raw": by_first_parent(raw[name], spec), "violations": violations}
         frames.update({f"loaded_{fk.parent}": loaded[fk.parent] for fk in spec.foreign_keys})
         df = run_sql(spark, _loaded_sql(name, raw[name].columns), frames)
         loaded[name] = materialize_table(df, f"loaded-{name}") if checkpoint else df
@@ -176,6 +180,6 @@ def loaded_tables(spark: SparkSession, path: str, as_of: dt.datetime = AS_OF) ->
     key = (spark.sparkContext.applicationId, path, table_versions(spark, path), as_of)
     if key not in _LOADED:
         raw = io.read_school(spark, path)
-        violations = materialize(validate_school_records(raw, as_of))
+        violations = materialize_table(validate_school_records(raw, as_of), "violations")
         _LOADED[key] = load_school_records(raw, as_of, violations, checkpoint=True).tables
     return _LOADED[key]

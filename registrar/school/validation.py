@@ -17,9 +17,10 @@ from registrar.functions.dates import AS_OF
 from registrar.operators.quality import (
     ROW_KINDS,
     TableRules,
+    by_first_parent,
     foreign_key_sql,
+    judgement_sql,
     primary_key_sql,
-    row_and_reference_sql,
     row_rules_sql,
     union_distinct,
 )
@@ -37,6 +38,10 @@ def _run(raw: Tables, parts: Sequence[str | None], as_of: dt.datetime = AS_OF) -
     return run_sql(spark, text, used, args)
 
 
+def _dealt(raw: Tables) -> Tables:
+    return {n: by_first_parent(df, SCHOOL_RULES[n]) if n in SCHOOL_RULES else df for n, df in raw.items()}
+
+
 def _row_kind(raw: Tables, kinds: tuple[str, ...], only: Sequence[str] = (), as_of: dt.datetime = AS_OF) -> DataFrame:
     return _run(raw, [row_rules_sql(spec, kinds, only) for spec in SCHOOL_RULES.values()], as_of)
 
@@ -73,7 +78,7 @@ def check_temporal(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
 
 def check_primary_keys(raw: Tables) -> DataFrame:
     """Keys that hold a null or are shared by two or more distinct rows."""
-    return _run(raw, [primary_key_sql(spec) for spec in SCHOOL_RULES.values()])
+    return _run(_dealt(raw), [primary_key_sql(spec, raw[name].columns) for name, spec in SCHOOL_RULES.items()])
 
 
 def check_foreign_keys(raw: Tables) -> DataFrame:
@@ -84,23 +89,17 @@ def check_foreign_keys(raw: Tables) -> DataFrame:
 def validate_school_records(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Every violation of every rule, one row per table, rule and offending key.
 
-    Row-level rules and references of a table are evaluated in one scan (the
-    references as left joins against parent keys); keys are one aggregation
-    per table; one distinct union removes repeats.
+    Row-level rules, references and the key of a table are judged in one scan
+    and one aggregation; one distinct union removes repeats.
     """
-    parts: list[str | None] = []
-    for spec in SCHOOL_RULES.values():
-        parts.append(row_and_reference_sql(spec, SCHOOL_RULES, ROW_KINDS))
-        parts.append(primary_key_sql(spec))
-    return _run(raw, parts, as_of)
+    return _run(_dealt(raw), [judgement_sql(spec, SCHOOL_RULES, ROW_KINDS, raw[name].columns) for name, spec in SCHOOL_RULES.items()], as_of)
 
 
 def judge_table(tables: Tables, spec: TableRules, with_key: bool, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Violations of the rules in ``spec`` by its table's rows, references judged against the given parents."""
-    parts = [row_and_reference_sql(spec, SCHOOL_RULES, ROW_KINDS), primary_key_sql(spec) if with_key else None]
-    if not any(parts):
-        parts = ["SELECT '' AS table_name, '' AS rule, '' AS row_key WHERE false"]
-    return _run(tables, parts, as_of)
+    found = judgement_sql(spec, SCHOOL_RULES, ROW_KINDS, tables[spec.name].columns if with_key else None)
+    distinct = f"SELECT DISTINCT * FROM ({found})" if found else "SELECT '' AS table_name, '' AS rule, '' AS row_key WHERE false"
+    return _run(_dealt(tables), [distinct], as_of)
 
 
 _SEMESTER = "^[1-9][0-9][0-9][0-9][A-Z]$"

@@ -84,3 +84,15 @@ def test_load_quarantines_children_of_quarantined_parents(spark):
         assert ok + held == raw[name].distinct().count()
     held = {tuple(r.rules) for r in result.quarantine["registration"].collect()}
     assert ("parent_not_loaded",) in held and ("primary_key",) in held
+
+
+def test_rows_of_one_key_differ_by_where_their_nulls_are(spark):
+    raw = school(spark, registration=[(1, "DATA101", "2024S", None, "N", 1), (1, "DATA101", "2024S", D("1"), "N", None),
+                                      (1, "MATH300", "2024S", None, None, 1), (1, "MATH300", "2024S", None, None, 1)])
+    keys = [r.row_key for r in V.check_primary_keys(raw).where("table_name = 'registration'").collect()]
+    assert keys == ["1|DATA101|2024S"]
+
+
+def test_keys_are_judged_without_sorting_whole_rows(spark):
+    plan = V.validate_school_records(raw_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
