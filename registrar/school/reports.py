@@ -207,8 +207,11 @@ def approx_students_per_course(t: Tables, relative_error: float = 0.02) -> DataF
     any other and no set of student ids is ever gathered.  A relative error of
     0.02 keeps about 99% of estimates within 5% with a sketch of 4096 registers;
     0.01 would quadruple every group's partial buffer, and so the shuffle.
+    The rows are first put in ranges by class and student, so a task holds the
+    sketches of its own few classes instead of one of every class there is.
     """
-    return query(t, f"""
+    ranges = t["registration"].select("course_id", "semester", "student_id").repartitionByRange("course_id", "semester", "student_id")
+    return query({"registration": ranges}, f"""
         SELECT course_id, semester, approx_count_distinct(student_id, {float(relative_error)}) AS approx_students
         FROM {{registration}} GROUP BY course_id, semester""")
 

@@ -4,6 +4,7 @@ from tests.conftest import D, TS, school
 
 from registrar.school import validation as V
 from registrar.school.load import load_school_records
+from registrar.school.reports import approx_students_per_course
 
 
 def raw_tables(spark):
@@ -96,3 +97,8 @@ def test_rows_of_one_key_differ_by_where_their_nulls_are(spark):
 def test_keys_are_judged_without_sorting_whole_rows(spark):
     plan = V.validate_school_records(raw_tables(spark))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_students_per_course_are_counted_in_ranges_of_classes(spark):
+    plan = approx_students_per_course(raw_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(course_id" in plan
