@@ -135,18 +135,6 @@ def parent_keys_sql(fk: ForeignKey, specs: Mapping[str, TableRules]) -> str:
     )
 
 
-def foreign_key_sql(spec: TableRules, specs: Mapping[str, TableRules]) -> list[str]:
-    """One SELECT per reference: non-null values without a parent row."""
-    out = []
-    for fk in spec.foreign_keys:
-        out.append(
-            f"SELECT '{spec.name}' AS table_name, 'foreign_key:{fk.column}' AS rule, {spec.row_key('c')} AS row_key "
-            f"FROM {{{spec.name}}} c LEFT ANTI JOIN ({parent_keys_sql(fk, specs)}) p "
-            f"ON {spec.normalized(fk.column, 'c')} = p.pk WHERE c.{fk.column} IS NOT NULL"
-        )
-    return out
-
-
 def judgement_sql(spec: TableRules, specs: Mapping[str, TableRules], kinds: Sequence[str],
                   columns: Sequence[str] | None = None) -> str | None:
     """Violations of one table in a single scan of ``{<table>}``: row-level rules, references to ``specs`` and the key.

@@ -18,7 +18,6 @@ from registrar.operators.quality import (
     ROW_KINDS,
     TableRules,
     by_first_parent,
-    foreign_key_sql,
     judgement_sql,
     primary_key_sql,
     row_rules_sql,
@@ -83,7 +82,7 @@ def check_primary_keys(raw: Tables) -> DataFrame:
 
 def check_foreign_keys(raw: Tables) -> DataFrame:
     """Non-null references without a parent row; codes match trimmed and upper-cased."""
-    return _run(raw, [p for spec in SCHOOL_RULES.values() for p in foreign_key_sql(spec, SCHOOL_RULES)])
+    return _run(_dealt(raw), [judgement_sql(spec.only(lambda rule: rule.startswith("foreign_key:")), SCHOOL_RULES, ()) for spec in SCHOOL_RULES.values()])
 
 
 def validate_school_records(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:

@@ -102,3 +102,11 @@ def test_keys_are_judged_without_sorting_whole_rows(spark):
 def test_students_per_course_are_counted_in_ranges_of_classes(spark):
     plan = approx_students_per_course(raw_tables(spark))._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(course_id" in plan
+
+
+def test_references_are_judged_in_partitions_that_stay_small(spark):
+    raw = raw_tables(spark)
+    found = V.check_foreign_keys(raw)
+    assert rows(found) == {("staff", "foreign_key:position_id", "3"), ("payment", "foreign_key:payment_type_id", "3"),
+                           ("club_membership", "foreign_key:student_id", "5|ROBOT")}
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
