@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from registrar.llm.components import connected_components
 from registrar.llm.numbering import number_within
 from registrar.llm.shingles import FACTOR, Shingles, blocks, mix, shingle
-from registrar.session import materialize
+from registrar.session import materialize, materialize_table
 
 BANDS, ROWS = 8, 3
-#: A shingle is frequent when at least this share of the documents has it.
-FREQUENT = 0.005
-#: Shingles that are counted together; what is frequent in the corpus is frequent in one such block.
-COUNT_BLOCK = 4_000_000
+#: Characters of text whose shingles are counted and weighted together.
+BLOCK_CHARS = 1 << 23
+#: Blocks for which there is one part of the range of shingle hashes.
+BLOCKS_PER_PART = 4
+#: Bytes of a shingle's hash that tell it from the others of its part.
+KEY_BYTES = 5
 #: By this factor the part of a bucket grows in which all pairs have been compared.
 STRIDE = 64
 #: Texts of a bucket that are compared in one task: so many, or fewer if they have more shingles together.
@@ -27,78 +29,61 @@ CHUNK_TEXTS, CHUNK_SHINGLES = 256, 1 << 20
 LOOKUP = 1 << 13
 
 
-class ShingleWeights:
-    """TF-IDF weights of shingles, from the documents that have each frequent one.
+def weigh(found: Shingles, documents: np.ndarray, total: int) -> np.ndarray:
+    """TF-IDF weights of shingles, from the number of ``documents`` out of ``total`` that have each.
 
-    The weight is the count in the text times a factor that falls from 1 for
-    shingles that are not frequent to 0.75 for one that all documents have.
-    The factor is damped this much because the members of a large group of
-    near copies make their own text frequent; at full strength it would hide
-    the group.
+    The weight is the count in the text times a factor that falls with the
+    logarithm of that number, from 1 for a shingle of one document to 0.75 for
+    one that all have.  The factor is damped this much because the members of
+    a large group of near copies make their own text frequent; at full
+    strength it would hide the group.
     """
+    return (found.counts * (1 - 0.25 * np.log(documents) / np.log(max(total, 2)))).astype(np.float32)
 
-    def __init__(self, hashes: np.ndarray, shares: np.ndarray):
-        order = np.argsort(hashes)
-        self.hashes, self.factors = hashes[order], 0.75 + 0.25 * np.log(np.minimum(shares[order], 1)) / np.log(FREQUENT)
 
-    def of(self, found: Shingles) -> np.ndarray:
-        weights = found.counts.astype(np.float32)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, found.hashes), len(self.hashes) - 1)
-            known = self.hashes[at] == found.hashes
-            weights[known] *= self.factors[at[known]].astype(np.float32)
-        return weights
+def weigh_texts(texts: list[str], documents: list[bytes], total: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted shingles of each text and their weights; ``documents`` as :func:`with_bands` gives them."""
+    for start, end in blocks(texts):
+        found = shingle(texts[start:end])
+        weights = weigh(found, np.frombuffer(b"".join(documents[start:end]), np.int32), total)
+        yield from ((found.hashes[i:j], weights[i:j]) for i, j in zip(found.starts, found.starts[1:]))
 
 
-def count_shingles(docs: DataFrame, share: float, among: np.ndarray | None = None) -> DataFrame:
-    """Documents that have each shingle: (hash, n), summed over blocks of documents.
+def shingle_all(texts: list[str]) -> tuple[list[Shingles], np.ndarray]:
+    """The shingles of many texts, and all their hashes in one array."""
+    found = [shingle(texts[start:end]) for start, end in blocks(texts)]
+    return found, np.concatenate([np.zeros(0, np.uint64), *(own.hashes for own in found)])
 
-    A block passes on the shingles that at least ``share`` of its documents
-    have or, if ``among`` is given, exactly those of them that are in it.
-    """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        documents = size = 0
+def count_documents(placed: DataFrame, parts: int) -> DataFrame:
+    """How many documents have each shingle of each block of texts, for all shingles: (block, part, documents).
 
-        def counted() -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(waiting or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= documents * share
-            return pa.record_batch({"hash": hashes[often].view(np.int64), "documents": counts[often].astype(np.int64)})
-
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for start, end in blocks(texts):
-                hashes = shingle(texts[start:end]).hashes
-                if among is not None:
-                    hashes = hashes[among[np.minimum(np.searchsorted(among, hashes), len(among) - 1)] == hashes]
-                waiting.append(hashes)
-                documents, size = documents + end - start, size + len(hashes)
-                if size >= COUNT_BLOCK:
-                    yield counted()
-                    waiting, documents, size = [], 0, 0
-        yield counted()
-
-    counts = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "hash long, documents long")
-    return counts.groupBy("hash").agg(F.sum("documents").alias("n"))
-
-
-def count_frequent(docs: DataFrame) -> ShingleWeights:
-    """Count the frequent shingles of the whole corpus, exactly and however it is partitioned.
-
-    The first pass finds candidates: blocks leave out shingles that under half
-    of ``FREQUENT`` of their documents have, so a frequent shingle keeps at
-    least half of its count.  At most 2 / ``FREQUENT`` times the shingles of a
-    mean document reach that half, whatever the size of the corpus.  The
-    second pass counts these candidates in all documents.
+    Every block deals its distinct shingles to ``parts`` ranges of hashes.
+    Each range is summed over all blocks, and every block gets the sums of its
+    own shingles back, in the order of their hashes.
     """
-    total = docs.count()
-    half = count_shingles(docs, FREQUENT / 2).where(F.col("n") >= total * FREQUENT / 2).where("n > 1").select("hash").toPandas()
-    among = np.sort(half["hash"].to_numpy(np.int64).view(np.uint64))
-    if not len(among):
-        return ShingleWeights(among, np.zeros(0))
-    rows = count_shingles(docs, 0, among).where(F.col("n") >= max(2, total * FREQUENT)).toPandas()
-    return ShingleWeights(rows["hash"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(float) / total)
+    edges = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+
+    def deal(table: pa.Table) -> pa.Table:
+        hashes, counts = np.unique(shingle_all(table["text"].to_pylist())[1], return_counts=True)
+        cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
+        keys, counts = hashes.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES], counts.astype(np.int32)
+        rows = [(part, keys[i:j].tobytes(), counts[i:j].tobytes()) for part, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+        block = table["block"][0].as_py()
+        return pa.table({"block": pa.array([block] * len(rows), pa.int64()), "part": pa.array([r[0] for r in rows], pa.int64()),
+                         "keys": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        counts = [np.frombuffer(own, np.int32) for own in table["counts"].to_pylist()]
+        keys = np.zeros((sum(map(len, counts)), 8), np.uint8)
+        keys[:, :KEY_BYTES] = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+        which = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)[1]
+        sums = np.bincount(which, np.concatenate(counts))[which].astype(np.int32)
+        own = np.split(sums, np.cumsum([len(c) for c in counts])[:-1])
+        return pa.table({"block": table["block"], "part": table["part"], "documents": pa.array([o.tobytes() for o in own], pa.binary())})
+
+    dealt = placed.groupBy("block").applyInArrow(deal, "block long, part long, keys binary, counts binary")
+    return dealt.groupBy("part").applyInArrow(add_up, "block long, part long, documents binary")
 
 
 def sample_bands(found: Shingles, weights: np.ndarray) -> np.ndarray:
@@ -134,22 +119,34 @@ def sample_bands(found: Shingles, weights: np.ndarray) -> np.ndarray:
     return keys
 
 
-def with_bands(docs: DataFrame, weights: ShingleWeights) -> DataFrame:
-    """The band keys of every document: (row, doc_id, text_id, shingles, bands); bands are null for texts without words."""
+def with_bands(texts: DataFrame, total: int, chars: int) -> DataFrame:
+    """The band keys of every one of ``total`` documents with ``chars`` characters: (row, doc_id, text_id, shingles, bands, documents).
 
-    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, keys, sizes = batch.column("text").to_pylist(), [], []
-            for start, end in blocks(texts):
-                found = shingle(texts[start:end])
-                rows = sample_bands(found, weights.of(found)).view(np.int64).tolist()
-                own = np.diff(found.starts).tolist()
-                keys.extend(row if some else None for row, some in zip(rows, own))
-                sizes.extend(own)
-            yield pa.record_batch({"row": batch.column("row"), "doc_id": batch.column("doc_id"), "text_id": batch.column("text_id"),
-                                   "shingles": pa.array(sizes, pa.int64()), "bands": pa.array(keys, pa.list_(pa.int64()))})
-
-    return docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(sample, "row long, doc_id long, text_id long, shingles long, bands array<long>")
+    Bands are null for texts without words.  ``documents`` holds, as 32-bit
+    integers, how many documents have each distinct shingle of the text.
+    """
+    count = chars // BLOCK_CHARS + 1
+    placed = texts.withColumn("row", F.monotonically_increasing_id()).withColumn(
+        "block", F.pmod(F.xxhash64("text_id", "doc_id"), F.lit(count)).cast("long"))
+
+    def sample(table: pa.Table, counted: pa.Table) -> pa.Table:
+        found, hashes = shingle_all(table["text"].to_pylist())
+        sums = np.frombuffer(b"".join(counted.sort_by("part")["documents"].to_pylist()), np.int32)
+        documents, at = sums[np.unique(hashes, return_inverse=True)[1]], 0
+        bands, sizes, own_documents = [], [], []
+        for own in found:
+            of_block = documents[at: at + len(own.hashes)]
+            keys = sample_bands(own, weigh(own, of_block, total)).view(np.int64).tolist()
+            sizes.extend(np.diff(own.starts).tolist())
+            bands.extend(row if some else None for row, some in zip(keys, np.diff(own.starts)))
+            own_documents.extend(of_block[i:j].tobytes() for i, j in zip(own.starts, own.starts[1:]))
+            at += len(own.hashes)
+        return pa.table({"row": table["row"], "doc_id": table["doc_id"], "text_id": table["text_id"], "shingles": pa.array(sizes, pa.int64()),
+                         "bands": pa.array(bands, pa.list_(pa.int64())), "documents": pa.array(own_documents, pa.binary())})
+
+    counted = count_documents(placed, -(-count // BLOCKS_PER_PART))
+    return placed.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        sample, "row long, doc_id long, text_id long, shingles long, bands array<long>, documents binary")
 
 
 def weighted_jaccard(one: tuple, other: tuple, threshold: float) -> float:
@@ -163,40 +160,33 @@ def weighted_jaccard(one: tuple, other: tuple, threshold: float) -> float:
     return common / (one[2] + other[2] - common)
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, total: int, threshold: float) -> DataFrame:
     """Those of the pairs (a, b) whose weighted Jaccard similarity is at least ``threshold``."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
-            distinct, sets = list(dict.fromkeys(left + right)), {}
-            for start, end in blocks(distinct):
-                found = shingle(distinct[start:end])
-                weight = weights.of(found)
-                for i, text in enumerate(distinct[start:end]):
-                    own = slice(found.starts[i], found.starts[i + 1])
-                    sets[text] = found.hashes[own], weight[own], float(weight[own].sum(dtype=float))
+            left, right, *documents = (batch.column(name).to_pylist() for name in ("text_a", "text_b", "documents_a", "documents_b"))
+            distinct = dict(zip(left + right, documents[0] + documents[1]))
+            weighted = weigh_texts(list(distinct), list(distinct.values()), total)
+            sets = {text: (hashes, weights, float(weights.sum(dtype=float))) for text, (hashes, weights) in zip(distinct, weighted)}
             same = [weighted_jaccard(sets[one], sets[other], threshold) >= threshold for one, other in zip(left, right)]
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(same, pa.bool_()))
 
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    both = pairs.join(texts.toDF("a", "text_a", "documents_a"), "a").join(texts.toDF("b", "text_b", "documents_b"), "b")
+    return both.select("a", "b", "text_a", "text_b", "documents_a", "documents_b").mapInArrow(compare, "a long, b long")
 
 
-def link_chunks(rows: pa.Table, weights: ShingleWeights, threshold: float) -> pa.Table:
+def link_chunks(rows: pa.Table, total: int, threshold: float) -> pa.Table:
     """Links (a, b) that join the groups of one chunk of texts with those of its pivots.
 
-    ``rows`` has text_id, component, pivot and text.  Each text is compared
+    ``rows`` has text_id, component, pivot, text and documents.  Each text is compared
     with all pivots of other groups at once.  Groups that a link has joined
     count as one from then on, so there are fewer links than groups.
     """
     rows = rows.sort_by([("pivot", "descending"), ("text_id", "ascending")])
     pivots, ids = int(np.sum(rows["pivot"].to_numpy())), rows["text_id"].to_numpy()
-    group, texts, sets = np.unique(rows["component"].to_numpy(), return_inverse=True)[1], rows["text"].to_pylist(), []
-    for start, end in blocks(texts):
-        found = shingle(texts[start:end])
-        weight = weights.of(found)
-        sets.extend((found.hashes[i:j], weight[i:j]) for i, j in zip(found.starts, found.starts[1:]))
+    group = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+    sets = list(weigh_texts(rows["text"].to_pylist(), rows["documents"].to_pylist(), total))
     totals = np.array([weight.sum(dtype=float) for _, weight in sets])
     hashes = np.concatenate([own for own, _ in sets[:pivots]])
     order = np.argsort(hashes)
@@ -221,7 +211,7 @@ def link_chunks(rows: pa.Table, weights: ShingleWeights, threshold: float) -> pa
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def link_buckets(buckets: DataFrame, reached: int, texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
+def link_buckets(buckets: DataFrame, reached: int, texts: DataFrame, total: int, threshold: float) -> DataFrame:
     """Links (a, b) between the texts of each bucket and its pivots, those in places ``reached`` to ``reached * STRIDE``.
 
     A task compares one chunk of texts with one chunk of pivots, so what is
@@ -240,7 +230,7 @@ def link_buckets(buckets: DataFrame, reached: int, texts: DataFrame, weights: Sh
         compared.select(sides).distinct().join(pivots.select("bucket", "pivots", "text_id", "component"), ["bucket", "pivots"])
         .select(*sides, "text_id", "component", F.lit(True)))
     return rows.join(texts, "text_id").groupBy(sides).applyInArrow(
-        lambda table: link_chunks(table, weights, threshold), "a long, b long")
+        lambda table: link_chunks(table, total, threshold), "a long, b long")
 
 
 def mixed_buckets(buckets: DataFrame, groups: DataFrame, reached: int) -> DataFrame:
@@ -271,21 +261,24 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_id", F.xxhash64("text"))
-    weights = count_frequent(docs)
-    sampled = materialize(with_bands(texts, weights))
+    size = texts.agg(F.count("*").alias("total"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first()
+    sampled = materialize_table(with_bands(texts, size.total, size.chars), "text-bands")
     members = sampled.groupBy("text_id").agg(F.any_value("shingles").alias("shingles"), F.any_value("bands").alias("bands")).select(
         "text_id", "shingles", F.explode("bands").alias("bucket"))
     firsts = members.groupBy("bucket").agg(F.min("text_id").alias("first"), F.count("*").alias("texts")).where("texts > 1")
     shared = materialize(members.join(firsts, "bucket").select("bucket", "text_id", "shingles", "first"))
     candidates = materialize(shared.select("text_id").distinct())
-    compared = materialize(texts.select("text_id", "text").join(candidates, "text_id", "left_semi").dropDuplicates(["text_id"]))
+    compared = materialize_table(
+        texts.select("text_id", "text").join(candidates, "text_id", "left_semi").dropDuplicates(["text_id"]).join(
+            sampled.select("text_id", "documents").join(candidates, "text_id", "left_semi").dropDuplicates(["text_id"]), "text_id"),
+        "compared-texts")
 
     pairs = shared.where("text_id != first").select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct()
-    groups = connected_components(similar_pairs(pairs, compared, weights, threshold))
+    groups = connected_components(similar_pairs(pairs, compared, size.total, threshold))
     reached, buckets = 1, mixed_buckets(shared.drop("first"), groups, 1)
     buckets = materialize(number_within(buckets, ["bucket"], ["text_id"], "place"))
     while not buckets.isEmpty():
-        more = link_buckets(buckets, reached, compared, weights, threshold)
+        more = link_buckets(buckets, reached, compared, size.total, threshold)
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(known.union(more))
         reached *= STRIDE

@@ -124,7 +124,8 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
         texts.append(" ".join(f"w{i}x{at}" if r.random() < changed / 200 else word for at, word in enumerate(base)))
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = shingle(texts)
-    weight = near_duplicates.count_frequent(table).of(found)
+    having = Counter(found.hashes.tolist())
+    weight = np.array([n * (1 - 0.25 * math.log(having[h]) / math.log(len(texts))) for h, n in zip(found.hashes.tolist(), found.counts)])
     sets = [dict(zip(found.hashes[i:j].tolist(), weight[i:j].tolist())) for i, j in zip(found.starts, found.starts[1:])]
     group = list(range(len(texts)))
     for a in range(len(texts)):
@@ -137,14 +138,22 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert {x.doc_id: x.group_id for x in near_duplicates.find_near_duplicates(table).collect()} == dict(enumerate(group))
 
 
-def test_shingle_weights_do_not_depend_on_partitions(spark):
-    texts = [words(i, 12) + (" " + words(900, 8) if i % 30 == 0 else "") + (" " + words(901, 6) if i % 3 else "") for i in range(900)]
+def test_shingle_weights_do_not_depend_on_partitions(spark, monkeypatch):
+    texts = [words(i, 12) + (" " + words(900, 8) if i % 30 == 0 else "") + (" " + words(901, 6) if i % 3 else "") + (
+        " " + words(902 + i // 3, 6) if i % 3 != 1 else "") for i in range(900)]
     having = Counter(shingle for text in texts for shingle in {tuple(text.split()[i: i + 5]) for i in range(len(text.split()) - 4)})
-    factors = {" ".join(s): 0.75 + 0.25 * math.log(n / 900) / math.log(0.005) if n >= 4.5 else 1 for s, n in having.items()}
-    found = shingle(list(factors))
+    factors = {" ".join(s): 1 - 0.25 * math.log(n) / math.log(900) for s, n in having.items()}
+    assert 0 < sum(1 < n < 4.5 for n in having.values())
+    monkeypatch.setattr(near_duplicates, "BLOCK_CHARS", 8000)
     for parts in (1, 40):
-        table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(parts)
-        np.testing.assert_allclose(near_duplicates.count_frequent(table).of(found), list(factors.values()), rtol=1e-5)
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(parts)
+        rows = near_duplicates.with_bands(table.withColumn("text_id", F.xxhash64("text")), 900, sum(map(len, texts))).collect()
+        assert len(rows) == 900
+        for row in rows:
+            own = {" ".join(texts[row.doc_id].split()[i: i + 5]) for i in range(len(texts[row.doc_id].split()) - 4)}
+            expected = {shingle([s]).hashes[0]: factors[s] for s in own}
+            (hashes, weights), = near_duplicates.weigh_texts([texts[row.doc_id]], [row.documents], 900)
+            np.testing.assert_allclose(weights, [expected[h] for h in hashes], rtol=1e-5)
 
 
 def test_one_row_of_each_near_group_is_kept(spark):
