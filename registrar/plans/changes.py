@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from registrar.school import changes as C
@@ -13,7 +15,7 @@ from registrar.school.load import loaded_tables
 from registrar.sources.tables import read_school, read_table, read_tables
 
 
-def _t(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def _t(spark: SparkSession, path: str) -> Mapping[str, DataFrame]:
     return loaded_tables(spark, path)
 
 

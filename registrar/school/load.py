@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +157,30 @@ def load_registrations_unchecked(raw: Mapping[str, DataFrame], loaded: Mapping[s
     return TableChange(let_through, {name: stored}, {"quarantine_registration": quarantine})
 
 
-_LOADED: dict[tuple, dict[str, DataFrame]] = {}
+class LoadedTables(Mapping[str, DataFrame]):
+    """The loaded tables by name; each is judged, loaded and written when it is first asked for, after its parents."""
+
+    def __init__(self, raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF):
+        self.raw, self.as_of, self.loaded = raw, as_of, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.loaded:
+            spec = SCHOOL_RULES[name]
+            parents = {f"loaded_{fk.parent}": self[fk.parent] for fk in spec.foreign_keys}
+            violations = materialize_table(judge_table(self.raw, spec, True, self.as_of), f"violations-{name}")
+            frames = {"raw": by_first_parent(self.raw[name], spec), "violations": violations, **parents}
+            rows = run_sql(self.raw[name].sparkSession, _loaded_sql(name, self.raw[name].columns), frames)
+            self.loaded[name] = materialize_table(rows, f"loaded-{name}")
+        return self.loaded[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SCHOOL_RULES)
+
+    def __len__(self) -> int:
+        return len(SCHOOL_RULES)
+
+
+_LOADED: dict[tuple, LoadedTables] = {}
 
 
 def table_versions(spark: SparkSession, path: str) -> tuple:
@@ -170,16 +193,15 @@ def table_versions(spark: SparkSession, path: str) -> tuple:
     return tuple(versions)
 
 
-def loaded_tables(spark: SparkSession, path: str, as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
+def loaded_tables(spark: SparkSession, path: str, as_of: dt.datetime = AS_OF) -> Mapping[str, DataFrame]:
     """The tables as loaded from the raw tables in ``path``, checkpointed once per session.
 
-    Reports and workflows read these.  The loaded tables are materialized with
-    reliable checkpoints so validation runs once, not once per report; the
+    Reports and workflows read these.  A table is loaded when a job first reads
+    it and materialized with a reliable checkpoint, so validation runs once, not
+    once per report, and only for tables in use and their parents; the
     cache is keyed by session, folder, the tables' versions and ``as_of``.
     """
     key = (spark.sparkContext.applicationId, path, table_versions(spark, path), as_of)
     if key not in _LOADED:
-        raw = io.read_school(spark, path)
-        violations = materialize_table(validate_school_records(raw, as_of), "violations")
-        _LOADED[key] = load_school_records(raw, as_of, violations, checkpoint=True).tables
+        _LOADED[key] = LoadedTables(io.read_school(spark, path), as_of)
     return _LOADED[key]

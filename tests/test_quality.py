@@ -2,8 +2,9 @@
 
 from tests.conftest import D, TS, school
 
+from registrar.operators.sql import query
 from registrar.school import validation as V
-from registrar.school.load import load_school_records
+from registrar.school.load import LoadedTables, load_school_records
 from registrar.school.reports import approx_students_per_course
 
 
@@ -110,3 +111,11 @@ def test_references_are_judged_in_partitions_that_stay_small(spark):
     assert rows(found) == {("staff", "foreign_key:position_id", "3"), ("payment", "foreign_key:payment_type_id", "3"),
                            ("club_membership", "foreign_key:student_id", "5|ROBOT")}
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_tables_in_use_are_loaded(spark):
+    tables = LoadedTables(school(spark))
+    query(tables, "SELECT * FROM {student}")
+    assert set(tables.loaded) == {"student"}
+    query(tables, "SELECT * FROM {registration}")
+    assert set(tables.loaded) == {"student", "course", "staff", "staff_position", "registration"}
