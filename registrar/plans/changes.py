@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ def _with_requests(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {**loaded_tables(spark, path), "student_requests": read_table(spark, path, "student_requests")}
 
 
-def _with_forms(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    return {**loaded_tables(spark, path), **read_tables(spark, path, ("new_courses", "enrolment_forms"))}
+def _with_forms(spark: SparkSession, path: str) -> Mapping[str, DataFrame]:
+    return ChainMap(read_tables(spark, path, ("new_courses", "enrolment_forms")), loaded_tables(spark, path))
 
 
 def reprice_courses(spark: SparkSession, path: str) -> DataFrame:
