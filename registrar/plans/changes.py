@@ -20,8 +20,8 @@ def _t(spark: SparkSession, path: str) -> Mapping[str, DataFrame]:
     return loaded_tables(spark, path)
 
 
-def _with_requests(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    return {**loaded_tables(spark, path), "student_requests": read_table(spark, path, "student_requests")}
+def _with_requests(spark: SparkSession, path: str) -> Mapping[str, DataFrame]:
+    return ChainMap({"student_requests": read_table(spark, path, "student_requests")}, loaded_tables(spark, path))
 
 
 def _with_forms(spark: SparkSession, path: str) -> Mapping[str, DataFrame]:
