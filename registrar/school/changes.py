@@ -197,10 +197,10 @@ def _payment_archive_rows(t: Tables, payments: DataFrame, archive: DataFrame | N
 
     ``archive_id`` continues after the largest one in the archive, in ``order_by`` order, with a distributed dense rank.
     """
-    joined = query({**t, "moved": _not_archived(payments, archive, ["payment_id"])}, """
+    joined = query(t, """
         SELECT p.*, s.first_name, s.last_name, pt.payment_type_description AS payment_method
         FROM {moved} p JOIN {student} s ON s.student_id = p.student_id
-        JOIN {payment_type} pt ON pt.payment_type_id = p.payment_type_id""")
+        JOIN {payment_type} pt ON pt.payment_type_id = p.payment_type_id""", extra={"moved": _not_archived(payments, archive, ["payment_id"])})
     last = 0 if archive is None else query({"a": archive}, "SELECT coalesce(max(archive_id), 0) AS last FROM {a}").first().last
     return dense_rank_ids(joined, order_by, start=last + 1, name="archive_id")
 
