@@ -17,6 +17,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 
 ROW_KINDS = ("required", "length", "domain", "pattern", "row")
+#: Rows of a dealt table for which there is one partition, so that a task's memory does not grow with the table.
+PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -107,13 +109,14 @@ def by_first_parent(df: DataFrame, spec: TableRules) -> DataFrame:
     """The rows of a table whose key begins with a reference, dealt by it; other tables as they are.
 
     The join with that parent, the judgement of keys and the removal of
-    repeats then share one shuffle.  Its partitions are never merged, so what
-    a task holds in memory stays small.
+    repeats then share one shuffle.  Its partitions are never merged, and there
+    are more of them for a larger table, so what a task holds in memory stays small.
     """
     lead = spec.key[0]
     if lead in spec.codes or lead not in {fk.column for fk in spec.foreign_keys}:
         return df
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), lead)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-df.count() // PARTITION_ROWS)), lead)
 
 
 def fingerprints_sql(columns: Sequence[str], alias: str) -> list[str]:

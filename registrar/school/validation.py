@@ -29,18 +29,16 @@ from registrar.school.constraints import CROSS_COLUMN_RULES, SCHOOL_RULES, TEMPO
 Tables = Mapping[str, DataFrame]
 
 
-def _run(raw: Tables, parts: Sequence[str | None], as_of: dt.datetime = AS_OF) -> DataFrame:
+def _run(raw: Tables, parts: Sequence[str | None], as_of: dt.datetime = AS_OF, deal: bool = False) -> DataFrame:
     text = union_distinct(parts)
-    used = {n: df for n, df in raw.items() if "{" + n + "}" in text}
+    used = {n: raw[n] for n in raw if "{" + n + "}" in text}
+    if deal:
+        used = {n: by_first_parent(df, SCHOOL_RULES[n]) for n, df in used.items()}
     args = {k: v for k, v in rule_args(as_of).items() if ":" + k in text}
-    spark = next(iter(raw.values())).sparkSession
+    spark = next(iter(used.values()) if used else iter(raw.values())).sparkSession
     return run_sql(spark, text, used, args)
 
 
-def _dealt(raw: Tables) -> Tables:
-    return {n: by_first_parent(df, SCHOOL_RULES[n]) if n in SCHOOL_RULES else df for n, df in raw.items()}
-
-
 def _row_kind(raw: Tables, kinds: tuple[str, ...], only: Sequence[str] = (), as_of: dt.datetime = AS_OF) -> DataFrame:
     return _run(raw, [row_rules_sql(spec, kinds, only) for spec in SCHOOL_RULES.values()], as_of)
 
@@ -77,12 +75,12 @@ def check_temporal(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
 
 def check_primary_keys(raw: Tables) -> DataFrame:
     """Keys that hold a null or are shared by two or more distinct rows."""
-    return _run(_dealt(raw), [primary_key_sql(spec, raw[name].columns) for name, spec in SCHOOL_RULES.items()])
+    return _run(raw, [primary_key_sql(spec, raw[name].columns) for name, spec in SCHOOL_RULES.items()], deal=True)
 
 
 def check_foreign_keys(raw: Tables) -> DataFrame:
     """Non-null references without a parent row; codes match trimmed and upper-cased."""
-    return _run(_dealt(raw), [judgement_sql(spec.only(lambda rule: rule.startswith("foreign_key:")), SCHOOL_RULES, ()) for spec in SCHOOL_RULES.values()])
+    return _run(raw, [judgement_sql(spec.only(lambda rule: rule.startswith("foreign_key:")), SCHOOL_RULES, ()) for spec in SCHOOL_RULES.values()], deal=True)
 
 
 def validate_school_records(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -91,14 +89,14 @@ def validate_school_records(raw: Tables, as_of: dt.datetime = AS_OF) -> DataFram
     Row-level rules, references and the key of a table are judged in one scan
     and one aggregation; one distinct union removes repeats.
     """
-    return _run(_dealt(raw), [judgement_sql(spec, SCHOOL_RULES, ROW_KINDS, raw[name].columns) for name, spec in SCHOOL_RULES.items()], as_of)
+    return _run(raw, [judgement_sql(spec, SCHOOL_RULES, ROW_KINDS, raw[name].columns) for name, spec in SCHOOL_RULES.items()], as_of, deal=True)
 
 
 def judge_table(tables: Tables, spec: TableRules, with_key: bool, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Violations of the rules in ``spec`` by its table's rows, references judged against the given parents."""
     found = judgement_sql(spec, SCHOOL_RULES, ROW_KINDS, tables[spec.name].columns if with_key else None)
     distinct = f"SELECT DISTINCT * FROM ({found})" if found else "SELECT '' AS table_name, '' AS rule, '' AS row_key WHERE false"
-    return _run(_dealt(tables), [distinct], as_of)
+    return _run(tables, [distinct], as_of, deal=True)
 
 
 _SEMESTER = "^[1-9][0-9][0-9][0-9][A-Z]$"
