@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from registrar.functions.dates import AS_OF
 from registrar.operators.changes import TableChange
+from registrar.operators.quality import by_first_parent
 from registrar.operators.relational import dense_rank_ids, with_missing_columns
 from registrar.operators.sql import decimal_arg, query, require
 from registrar.school import reports
@@ -148,13 +149,13 @@ def registration_dedupe(raw_registration: DataFrame) -> DataFrame:
     Codes are trimmed and upper-cased, exact repeats collapse, and where a key
     has several distinct rows the one stored last wins (corrections are
     appended after the rows they correct).  Storage order is the time the file
-    was written, its path and the row's index in it, so the choice is repeatable.  The latest
-    row per key is a grouped ``max_by``, combined map-side for hot keys.
+    was written, its path and the row's index in it, so the choice is repeatable.  Rows
+    are dealt by student, in more partitions for a larger table, so a task holds few of them.
     """
     positioned = raw_registration.select("*", F.col("_metadata.file_path").alias("_file"),
                                          F.col("_metadata.row_index").alias("_row"),
                                          F.col("_metadata.file_modification_time").alias("_written"))
-    return query({"r": positioned}, """
+    return query({"r": by_first_parent(positioned, SCHOOL_RULES["registration"])}, """
         SELECT student_id, course_id, semester, latest.mark, latest.withdraw_yn, latest.staff_id FROM (
           SELECT student_id, upper(trim(course_id)) AS course_id, upper(trim(semester)) AS semester,
                  max_by(struct(mark, upper(trim(withdraw_yn)) AS withdraw_yn, staff_id), struct(_written, _file, _row)) AS latest

@@ -5,9 +5,11 @@ from tests.conftest import D, TS, frame, school
 from registrar.operators import quality
 from registrar.operators.sql import query
 from registrar.school import validation as V
+from registrar.school.changes import registration_dedupe
 from registrar.school.constraints import SCHOOL_RULES
 from registrar.school.load import LoadedTables, load_school_records
 from registrar.school.reports import approx_students_per_course
+from registrar.session import materialize_table
 
 
 def raw_tables(spark):
@@ -127,3 +129,4 @@ def test_larger_tables_have_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(quality, "PARTITION_ROWS", 10)
     rows = frame(spark, "registration", [(i, "DATA101", "2024S", None, "N", None) for i in range(95)])
     assert quality.by_first_parent(rows, SCHOOL_RULES["registration"]).rdd.getNumPartitions() == 10
+    assert registration_dedupe(materialize_table(rows, "registrations")).rdd.getNumPartitions() == 10
