@@ -22,7 +22,7 @@ END_MARKS = "\n\r  。！？；，、.!?,;:"
 TELLING_WORDS = 3
 #: Units passed on at once, so that a very long text needs little memory besides its own.
 BATCH_UNITS = 1 << 15
-UNITS = pa.schema([("digest", pa.binary()), ("row_key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()),
+UNITS = pa.schema([("digest", pa.int64()), ("row_key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()),
                    ("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int32())])
 
 
@@ -38,7 +38,10 @@ def cut_units(text: str) -> Iterator[tuple[int, int, list[str]]]:
 
 
 def list_units(docs: DataFrame) -> DataFrame:
-    """One row per unit of ``docs`` (row_key, doc_id, text), with the digest of its words and its number in the text."""
+    """One row per unit of ``docs`` (row_key, doc_id, text), with the digest of its words and its number in the text.
+
+    Of a billion different units, two share a 64-bit digest with a probability of about 0.03.
+    """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -46,7 +49,7 @@ def list_units(docs: DataFrame) -> DataFrame:
             for key, doc_id, text in zip(*(batch.column(name) for name in ("row_key", "doc_id", "text"))):
                 key, doc_id = key.as_py(), doc_id.as_py()
                 for at, (start, end, words) in enumerate(cut_units(text.as_py() or "")):
-                    digest = blake2b(" ".join(words).encode(errors="replace"), digest_size=16).digest()
+                    digest = int.from_bytes(blake2b(" ".join(words).encode(errors="replace"), digest_size=8).digest(), signed=True)
                     rows.append((digest, key, doc_id, at, start, end, len(words)))
                     if len(rows) == BATCH_UNITS:
                         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), UNITS)], schema=UNITS)
@@ -54,7 +57,7 @@ def list_units(docs: DataFrame) -> DataFrame:
         if rows:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), UNITS)], schema=UNITS)
 
-    return docs.mapInArrow(split, "digest binary, row_key long, doc_id long, at int, start long, end long, n_words int")
+    return docs.mapInArrow(split, "digest long, row_key long, doc_id long, at int, start long, end long, n_words int")
 
 
 def trim_run(run: list[dict]) -> list[dict]:

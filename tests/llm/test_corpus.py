@@ -156,6 +156,13 @@ def test_shingle_weights_do_not_depend_on_partitions(spark, monkeypatch):
             np.testing.assert_allclose(weights, [expected[h] for h in hashes], rtol=1e-5)
 
 
+def test_units_are_told_apart_by_numbers(docs):
+    """Digests make up most of what is shuffled, so they take eight bytes."""
+    units = repeated_passages.list_units(docs.select(F.lit(1).cast("long").alias("row_key"), "doc_id", "text"))
+    assert dict(units.dtypes)["digest"] == "bigint"
+    assert units.where("doc_id in (10, 11)").select("digest").distinct().count() == 1
+
+
 def test_one_row_of_each_near_group_is_kept(spark):
     near = words(1, 100)
     rows = [(5, near), (5, near), (7, near + " end"), (None, near), (None, words(2, 50)), (None, words(2, 50)), (8, None), (8, "")]
