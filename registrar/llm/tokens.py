@@ -40,7 +40,8 @@ class TextEncoder:
     For tokenizers that never join characters across the start of a space that
     follows a word: then the ids of a text are those of its words, each with the
     space before it.  White space after a space can be joined with it, so texts
-    with such a run are encoded whole.  Names of special tokens become those tokens.
+    with such a run are encoded whole.  Where white space only parts words and has no
+    ids, a line break parts them too.  Names of special tokens become those tokens.
     """
 
     def __init__(self, path: str):
@@ -49,10 +50,15 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.spaced = WordMemo(self.encode_spaced)
+        self.parted = WordMemo(self.encode_whole) if self.only_parts_words() else None
 
     def encode_whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def only_parts_words(self) -> bool:
+        """Whether white space has no ids and does not change those of the words around it."""
+        return not self.encode_whole(" \n ") and self.encode_whole("a\na") == self.encode_whole(" a  a ") == 2 * self.encode_whole("a")
+
     def encode_spaced(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise JoinedSpace
@@ -62,6 +68,8 @@ class TextEncoder:
         """The ids of ``text`` as bytes, four for each id; none for a null text."""
         if not text:
             return b""
+        if self.parted is not None:
+            return b"".join(map(self.parted.__getitem__, text.replace("\n", " ").split(" ")))
         first, *words = text.split(" ")
         try:
             return self.encode_whole(first) + b"".join(map(self.spaced.__getitem__, words))

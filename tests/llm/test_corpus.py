@@ -170,6 +170,14 @@ def test_one_row_of_each_near_group_is_kept(spark):
     assert sorted((r.group_size, r.doc_id or 0, r.group_id or 0) for r in found if r.kept) == [(2, 0, 0), (2, 8, 8), (4, 5, 5)]
 
 
+def test_line_breaks_part_words_where_white_space_has_no_ids():
+    encoder = tokens.TextEncoder(tokenizer_file("word_bpe_49k.json"))
+    text = "one\ntwo  two\n\n one's\tend \n"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encoder.parted) == {"one", "two", "", "one's\tend"}
+    assert tokens.TextEncoder(tokenizer_file("byte_bpe_50k.json")).parted is None
+
+
 def test_packing_covers_every_token_once(docs):
     pieces = packing.pack_documents(docs.where("doc_id < 11"), tokenizer_file("word_bpe_49k.json"), length=256).collect()
     for key, at in (("doc_id", "start"), ("sequence_id", "offset")):
