@@ -105,6 +105,15 @@ def row_rules_sql(spec: TableRules, kinds: Sequence[str], only: Sequence[str] =
     )
 
 
+def by_key(df: DataFrame, spec: TableRules) -> DataFrame:
+    """The rows of a table dealt by the first column of its key, into more partitions for a larger table."""
+    lead = spec.key[0]
+    if lead in spec.codes:
+        return df
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-df.count() // PARTITION_ROWS)), lead)
+
+
 def by_first_parent(df: DataFrame, spec: TableRules) -> DataFrame:
     """The rows of a table whose key begins with a reference, dealt by it; other tables as they are.
 
@@ -113,10 +122,7 @@ def by_first_parent(df: DataFrame, spec: TableRules) -> DataFrame:
     are more of them for a larger table, so what a task holds in memory stays small.
     """
     lead = spec.key[0]
-    if lead in spec.codes or lead not in {fk.column for fk in spec.foreign_keys}:
-        return df
-    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(least, -(-df.count() // PARTITION_ROWS)), lead)
+    return by_key(df, spec) if lead in {fk.column for fk in spec.foreign_keys} else df
 
 
 def fingerprints_sql(columns: Sequence[str], alias: str) -> list[str]:
@@ -130,6 +136,26 @@ def primary_key_sql(spec: TableRules, columns: Sequence[str]) -> str:
     return judgement_sql(spec, {}, (), columns) or ""
 
 
+def faultless_sql(spec: TableRules, columns: Sequence[str]) -> str:
+    """The distinct rows of ``{raw}`` whose key breaks no row-level rule, holds no null and has no second, differing row.
+
+    One aggregation by key, so rows dealt by :func:`by_key` are not shuffled again.
+    """
+    checks = [*spec.row_checks(ROW_KINDS), ("primary_key", spec.key_has_null())]
+    broken = " OR ".join(f"coalesce({pred}, false)" for _, pred in checks)
+    one, other = fingerprints_sql(columns, "c")
+    # The key's first column comes from the grouping, so that a join on it needs no shuffle either.
+    shown = ", ".join(f"lead AS {c}" if c == spec.key[0] and c not in spec.codes else f"kept.{c}" for c in columns)
+    grouped = "row_key" if spec.key[0] in spec.codes else "lead, row_key"
+    return (
+        f"SELECT {shown} FROM (SELECT {grouped}, any_value(kept) AS kept FROM ("
+        f"SELECT c.{spec.key[0]} AS lead, {spec.row_key('c')} AS row_key, struct({', '.join(f'c.{c}' for c in columns)}) AS kept, "
+        f"{broken} AS broken, {one} AS one, {other} AS other FROM {{raw}} c) "
+        f"GROUP BY {grouped} "
+        f"HAVING NOT bool_or(broken) AND min(one) = max(one) AND min(other) = max(other))"
+    )
+
+
 def parent_keys_sql(fk: ForeignKey, specs: Mapping[str, TableRules]) -> str:
     parent = specs[fk.parent]
     return (

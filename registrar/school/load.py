@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrar.functions.dates import AS_OF
 from registrar.operators.changes import TableChange
-from registrar.operators.quality import TableRules, by_first_parent
+from registrar.operators.quality import TableRules, by_first_parent, by_key, faultless_sql
 from registrar.operators.sql import require, run_sql
-from registrar.school.constraints import CODE_COLUMNS, SCHOOL_RULES
+from registrar.school.constraints import CODE_COLUMNS, SCHOOL_RULES, rule_args
 from registrar.school.validation import judge_table, validate_school_records
 from registrar.session import materialize, materialize_table
 from registrar.sources import tables as io
@@ -38,13 +38,12 @@ class LoadResult:
     summary: DataFrame
 
 
-def _loaded_sql(name: str, columns: list[str], spec: TableRules | None = None) -> str:
-    """Distinct raw rows without a violation whose parents are loaded.
+def _stored_columns(columns: list[str]) -> str:
+    return ", ".join(f"upper(trim(d.{c})) AS {c}" if c in CODE_COLUMNS else f"d.{c}" for c in columns)
 
-    Repeats collapse after the joins, when fewer rows are left.
-    """
-    spec = spec or SCHOOL_RULES[name]
-    select = ", ".join(f"upper(trim(d.{c})) AS {c}" if c in CODE_COLUMNS else f"d.{c}" for c in columns)
+
+def _parents_loaded_sql(spec: TableRules) -> str:
+    """Joins and condition that keep the rows ``d`` whose parents are loaded."""
     joins, conds = [], []
     for i, fk in enumerate(spec.foreign_keys):
         parent = SCHOOL_RULES[fk.parent]
@@ -53,12 +52,20 @@ def _loaded_sql(name: str, columns: list[str], spec: TableRules | None = None) -
             f"ON {spec.normalized(fk.column, 'd')} = p{i}.pk"
         )
         conds.append(f"(d.{fk.column} IS NULL OR p{i}.pk IS NOT NULL)")
-    where = f"WHERE {' AND '.join(conds)}" if conds else ""
+    return f"{' '.join(joins)} WHERE {' AND '.join(conds)}" if conds else ""
+
+
+def _loaded_sql(name: str, columns: list[str], spec: TableRules | None = None) -> str:
+    """Distinct raw rows without a violation whose parents are loaded.
+
+    Repeats collapse after the joins, when fewer rows are left.
+    """
+    spec = spec or SCHOOL_RULES[name]
     return (
-        f"SELECT {select} FROM (SELECT DISTINCT d.* FROM {{raw}} d "
+        f"SELECT {_stored_columns(columns)} FROM (SELECT DISTINCT d.* FROM {{raw}} d "
         f"LEFT ANTI JOIN (SELECT row_key FROM {{violations}} WHERE table_name = '{name}') v "
         f"ON {spec.row_key('d')} = v.row_key "
-        f"{' '.join(joins)} {where}) d"
+        f"{_parents_loaded_sql(spec)}) d"
     )
 
 
@@ -158,7 +165,11 @@ def load_registrations_unchecked(raw: Mapping[str, DataFrame], loaded: Mapping[s
 
 
 class LoadedTables(Mapping[str, DataFrame]):
-    """The loaded tables by name; each is judged, loaded and written when it is first asked for, after its parents."""
+    """The loaded tables by name; each is judged, loaded and written when it is first asked for, after its parents.
+
+    Judging and loading are one pass: a row without a loaded parent stays out
+    whether the parent is missing or faulty, so only the table's own rules are judged.
+    """
 
     def __init__(self, raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF):
         self.raw, self.as_of, self.loaded = raw, as_of, {}
@@ -167,9 +178,10 @@ class LoadedTables(Mapping[str, DataFrame]):
         if name not in self.loaded:
             spec = SCHOOL_RULES[name]
             parents = {f"loaded_{fk.parent}": self[fk.parent] for fk in spec.foreign_keys}
-            violations = materialize_table(judge_table(self.raw, spec, True, self.as_of), f"violations-{name}")
-            frames = {"raw": by_first_parent(self.raw[name], spec), "violations": violations, **parents}
-            rows = run_sql(self.raw[name].sparkSession, _loaded_sql(name, self.raw[name].columns), frames)
+            raw, columns = by_key(self.raw[name], spec), self.raw[name].columns
+            text = f"SELECT {_stored_columns(columns)} FROM ({faultless_sql(spec, columns)}) d {_parents_loaded_sql(spec)}"
+            args = {k: v for k, v in rule_args(self.as_of).items() if ":" + k in text}
+            rows = run_sql(raw.sparkSession, text, {"raw": raw, **parents}, args)
             self.loaded[name] = materialize_table(rows, f"loaded-{name}")
         return self.loaded[name]
 

@@ -3,7 +3,7 @@
 from tests.conftest import D, TS, frame, school
 
 from registrar.operators import quality
-from registrar.operators.sql import query
+from registrar.operators.sql import query, run_sql
 from registrar.school import validation as V
 from registrar.school.changes import registration_dedupe
 from registrar.school.constraints import SCHOOL_RULES
@@ -130,3 +130,19 @@ def test_larger_tables_have_more_partitions(spark, monkeypatch):
     rows = frame(spark, "registration", [(i, "DATA101", "2024S", None, "N", None) for i in range(95)])
     assert quality.by_first_parent(rows, SCHOOL_RULES["registration"]).rdd.getNumPartitions() == 10
     assert registration_dedupe(materialize_table(rows, "registrations")).rdd.getNumPartitions() == 10
+
+
+def test_tables_load_in_one_pass_as_after_validation(spark):
+    raw = raw_tables(spark)
+    expected, tables = load_school_records(raw).tables, LoadedTables(raw)
+    for name in SCHOOL_RULES:
+        assert sorted(map(repr, tables[name].collect())) == sorted(map(repr, expected[name].collect())), name
+
+
+def test_keyed_rows_are_judged_without_a_second_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PARTITION_ROWS", 10)
+    spec = SCHOOL_RULES["registration"].only(lambda rule: rule.startswith("not_null:"))
+    rows = materialize_table(frame(spark, "registration", [(i, "DATA101", "2024S", None, "N", None) for i in range(95)]), "registrations")
+    kept = run_sql(spark, quality.faultless_sql(spec, rows.columns), {"raw": quality.by_key(rows, spec)})
+    assert kept.count() == 95
+    assert kept.rdd.getNumPartitions() == 10
