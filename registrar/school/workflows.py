@@ -39,7 +39,7 @@ from registrar.operators.changes import TableChange, write_change
 from registrar.operators.relational import dense_rank_ids, rank_within, total_not_below_zero
 from registrar.operators.sql import query, require
 from registrar.school.load import loaded_tables
-from registrar.session import materialize
+from registrar.session import materialize, materialize_table
 from registrar.sources import schemas
 from registrar.sources import tables as io
 
@@ -96,6 +96,7 @@ def register_students(t: Tables) -> TableChange:
                                   WHEN balance_owing > :limit THEN 'credit_hold' END AS pre_reason
                    FROM j)
         SELECT seq, student_id, course_id, semester, max_students, pre_reason FROM p""", {"limit": CREDIT_LIMIT}, extra={"req": req})
+    decided = materialize_table(decided, "admission-requests")
     waiting = decided.where("pre_reason IS NULL AND max_students IS NOT NULL").select("seq", "course_id", "semester", "max_students")
     placed = rank_within(waiting, ("course_id", "semester"), "seq")
     decided = query(t, """
